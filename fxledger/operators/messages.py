@@ -32,6 +32,17 @@ def message_variant(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_message(df: DataFrame, text: Column, name: str = "_v") -> DataFrame:
+    """``df`` with the message parsed once into column ``name``.
+
+    The parse is produced by a generator (one element per row, so no row is
+    added or lost). Filters on what is read from the message then stay above
+    it and read the parsed value, instead of being pushed beneath the parse
+    and parsing the text again for every rule.
+    """
+    return df.withColumn(name, F.explode(F.array(message_variant(text))))
+
+
 def _is_object(v: Column, path: str = "$") -> Column:
     return F.coalesce(json_kind(v, path).startswith("OBJECT"), F.lit(False))
 
@@ -48,7 +59,7 @@ def extract_envelope(records: DataFrame, keep: list[str] | None = None) -> DataF
     record has no value), envelope id and type, position and arrival time.
     Drops nothing. Columns named in ``keep`` are carried along."""
     text = F.coalesce(F.col("value").cast("string"), F.lit(""))
-    with_text = records.withColumn("msg_value", text).withColumn("_v", message_variant(F.col("msg_value")))
+    with_text = with_message(records.withColumn("msg_value", text), F.col("msg_value"))
     v = F.col("_v")
     return with_text.select(
         envelope_string(v, "object_id").alias("object_id"),
@@ -146,9 +157,7 @@ def _rate_columns(v: Column) -> tuple[dict[str, Column], Column]:
 def parse_checked(raw: DataFrame, object_type: str, keep: list[str] | None = None) -> DataFrame:
     """Raw rows of one exact type with their typed columns and ``_reason``;
     columns named in ``keep`` are carried along."""
-    rows = raw.where(F.col("object_type") == object_type).withColumn(
-        "_v", message_variant(F.col("msg_value"))
-    )
+    rows = with_message(raw.where(F.col("object_type") == object_type), F.col("msg_value"))
     build = _transaction_columns if object_type == TRANSACTION else _rate_columns
     values, reason = build(F.col("_v"))
     return rows.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.values import json_kind, json_text, lenient_timestamp
+from fxledger.operators.messages import with_message
 
 GAP_BLOCK = 1 << 20
 """Offsets per block when looking for gaps: a block is one task's work."""
@@ -80,8 +81,7 @@ NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 def payload_field_profile(raw: DataFrame) -> DataFrame:
     """Per message type and payload key: how often the key appears and how
     often its value is null, text or a number."""
-    v = F.try_parse_json(F.col("msg_value"))
-    rows = raw.select("object_type", v.alias("_v")).where(
+    rows = with_message(raw.select("object_type", "msg_value"), F.col("msg_value")).where(
         F.coalesce(json_kind(F.col("_v"), "$").startswith("OBJECT"), F.lit(False))
         & F.coalesce(json_kind(F.col("_v"), "$.payload").startswith("OBJECT"), F.lit(False))
     )
@@ -101,8 +101,9 @@ def payload_field_profile(raw: DataFrame) -> DataFrame:
 def arrival_lag_quantiles(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quantiles of send-to-arrival delay of transaction messages
     per arrival day, in seconds."""
-    v = F.try_parse_json(F.col("msg_value"))
-    rows = raw.where(F.col("object_type") == "TRANSACTION").select("msg_dttm", v.alias("_v"))
+    rows = with_message(
+        raw.where(F.col("object_type") == "TRANSACTION").select("msg_dttm", "msg_value"), F.col("msg_value")
+    )
     sent_text = F.when(json_kind(F.col("_v"), "$.sent_dttm") == "STRING", json_text(F.col("_v"), "$.sent_dttm"))
     rows = rows.withColumn("_sent", lenient_timestamp(sent_text)).where(F.col("_sent").isNotNull())
     lag = F.expr("timestampdiff(MICROSECOND, _sent, msg_dttm)") / F.lit(1_000_000.0)
