@@ -30,12 +30,15 @@ def scan_jdbc(
 ) -> DataFrame:
     """Read ``table`` over JDBC in ``ranges`` parallel id ranges."""
     opts = dict(options or {})
+    # The id bounds are one aggregate pushed down to the database.
     bounds = (
         spark.read.format("jdbc")
         .option("url", url)
-        .option("query", f"SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}")
+        .option("dbtable", table)
+        .option("pushDownAggregate", "true")
         .options(**opts)
         .load()
+        .agg(F.min("id"), F.max("id"))
         .first()
     )
     if bounds is None or bounds[0] is None:
