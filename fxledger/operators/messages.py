@@ -43,15 +43,18 @@ def with_message(df: DataFrame, text: Column, name: str = "_v") -> DataFrame:
     return df.withColumn(name, F.explode(F.array(message_variant(text))))
 
 
-def _is_object(v: Column, path: str = "$") -> Column:
-    return F.coalesce(json_kind(v, path).startswith("OBJECT"), F.lit(False))
+def is_json_object(text: Column, v: Column) -> Column:
+    """Whether the message parsed and is a JSON object. Reading the first
+    non-blank character avoids walking a large message to learn its kind."""
+    return F.coalesce(v.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def envelope_string(v: Column, field: str) -> Column:
     """A top-level string field of the message; NULL when the message is not
-    an object or the field is absent, null or not a string."""
+    an object or the field is absent, null or not a string. A path into
+    anything but an object does not resolve."""
     path = f"$.{field}"
-    return F.when(_is_object(v) & is_json_string(v, path), json_text(v, path))
+    return F.when(is_json_string(v, path), json_text(v, path))
 
 
 def extract_envelope(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -91,17 +94,16 @@ def _check(rules: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _transaction_columns(v: Column) -> tuple[dict[str, Column], Column]:
+def _transaction_columns(v: Column, text: Column) -> tuple[dict[str, Column], Column]:
     values: dict[str, Column] = {}
     rules: list[tuple[Column, str]] = [
-        (_is_object(v), "message is not a JSON object"),
+        (is_json_object(text, v), "message is not a JSON object"),
         (is_json_string(v, "$.object_id"), "object_id is missing or not a string"),
     ]
     values["object_id"] = json_text(v, "$.object_id")
     sent = strict_t_timestamp(F.when(is_json_string(v, "$.sent_dttm"), json_text(v, "$.sent_dttm")))
     rules.append((sent.isNotNull(), "sent_dttm is not yyyy-MM-ddTHH:mm:ss"))
     values["sent_dttm"] = sent
-    rules.append((_is_object(v, "$.payload"), "payload is missing or not an object"))
     for name in ("operation_id",):
         rules.append((is_json_string(v, f"$.payload.{name}"), f"{name} is missing or not a string"))
         values[name] = json_text(v, f"$.payload.{name}")
@@ -125,17 +127,16 @@ def _transaction_columns(v: Column) -> tuple[dict[str, Column], Column]:
     return values, _check(rules)
 
 
-def _rate_columns(v: Column) -> tuple[dict[str, Column], Column]:
+def _rate_columns(v: Column, text: Column) -> tuple[dict[str, Column], Column]:
     values: dict[str, Column] = {}
     rules: list[tuple[Column, str]] = [
-        (_is_object(v), "message is not a JSON object"),
+        (is_json_object(text, v), "message is not a JSON object"),
         (is_json_string(v, "$.object_id"), "object_id is missing or not a string"),
     ]
     values["object_id"] = json_text(v, "$.object_id")
     sent = lenient_timestamp(F.when(is_json_string(v, "$.sent_dttm"), json_text(v, "$.sent_dttm")))
     rules.append((sent.isNotNull(), "sent_dttm is not a timestamp"))
     values["sent_dttm"] = sent
-    rules.append((_is_object(v, "$.payload"), "payload is missing or not an object"))
     day = lenient_timestamp(
         F.when(is_json_string(v, "$.payload.date_update"), json_text(v, "$.payload.date_update"))
     )
@@ -159,7 +160,7 @@ def parse_checked(raw: DataFrame, object_type: str, keep: list[str] | None = Non
     columns named in ``keep`` are carried along."""
     rows = with_message(raw.where(F.col("object_type") == object_type), F.col("msg_value"))
     build = _transaction_columns if object_type == TRANSACTION else _rate_columns
-    values, reason = build(F.col("_v"))
+    values, reason = build(F.col("_v"), F.col("msg_value"))
     return rows.select(
         "id",
         "object_type",

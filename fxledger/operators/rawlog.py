@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.values import json_kind, json_text, lenient_timestamp
-from fxledger.operators.messages import with_message
+from fxledger.operators.messages import is_json_object, with_message
 
 GAP_BLOCK = 1 << 20
 """Offsets per block when looking for gaps: a block is one task's work."""
@@ -81,14 +81,11 @@ NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 def payload_field_profile(raw: DataFrame) -> DataFrame:
     """Per message type and payload key: how often the key appears and how
     often its value is null, text or a number."""
-    rows = with_message(raw.select("object_type", "msg_value"), F.col("msg_value")).where(
-        F.coalesce(json_kind(F.col("_v"), "$").startswith("OBJECT"), F.lit(False))
-        & F.coalesce(json_kind(F.col("_v"), "$.payload").startswith("OBJECT"), F.lit(False))
-    )
-    fields = rows.select(
-        "object_type",
-        F.explode(F.variant_get(F.col("_v"), "$.payload", "map<string,variant>")).alias("field", "_value"),
+    rows = with_message(raw.select("object_type", "msg_value"), F.col("msg_value"))
+    rows = rows.where(is_json_object(F.col("msg_value"), F.col("_v"))).select(
+        "object_type", F.try_variant_get(F.col("_v"), "$.payload", "map<string,variant>").alias("_payload")
     )
+    fields = rows.select("object_type", F.explode("_payload").alias("field", "_value"))
     kind = F.schema_of_variant(F.col("_value"))
     return fields.groupBy("object_type", "field").agg(
         F.count(F.lit(1)).alias("messages"),
