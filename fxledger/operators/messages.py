@@ -76,16 +76,50 @@ def extract_envelope(records: DataFrame, keep: list[str] | None = None) -> DataF
     )
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    path = f"$.payload.{name}"
-    return json_kind(v, path), json_text(v, path)
+# Fields of each message type, in validation order: (column, JSON path, rule).
+# Rules: 'string' a JSON string kept verbatim; 'whole' an integer, also as
+# 12.0 or "12"; 'money' a number or numeric text with at most two decimals
+# fitting decimal(14,2); 'rate' a number or numeric text below 10 in absolute
+# value, rounded to 13 decimals; 'strict_ts' text in exactly
+# yyyy-MM-ddTHH:mm:ss; 'lenient_ts' date-and-time text.
+TRANSACTION_FIELDS = [
+    ("object_id", "$.object_id", "string"),
+    ("sent_dttm", "$.sent_dttm", "strict_ts"),
+    ("operation_id", "$.payload.operation_id", "string"),
+    ("account_number_from", "$.payload.account_number_from", "whole"),
+    ("account_number_to", "$.payload.account_number_to", "whole"),
+    ("currency_code", "$.payload.currency_code", "whole"),
+    ("country", "$.payload.country", "string"),
+    ("status", "$.payload.status", "string"),
+    ("transaction_type", "$.payload.transaction_type", "string"),
+    ("amount", "$.payload.amount", "money"),
+    ("transaction_dt", "$.payload.transaction_dt", "lenient_ts"),
+]
+RATE_FIELDS = [
+    ("object_id", "$.object_id", "string"),
+    ("sent_dttm", "$.sent_dttm", "lenient_ts"),
+    ("date_update", "$.payload.date_update", "lenient_ts"),
+    ("currency_code", "$.payload.currency_code", "whole"),
+    ("currency_code_with", "$.payload.currency_code_with", "whole"),
+    ("currency_with_div", "$.payload.currency_with_div", "rate"),
+]
+
+_NUMERIC_SCALE = {"whole": 10, "money": 18, "rate": 24}
+_REASONS = {
+    "string": "{} is missing or not a string",
+    "whole": "{} is missing or not an integer",
+    "money": "{} is missing or not a decimal(14,2)",
+    "rate": "{} is missing or not a number",
+    "strict_ts": "{} is not yyyy-MM-ddTHH:mm:ss",
+    "lenient_ts": "{} is missing or not a timestamp",
+}
 
 
 def _present(kind: Column) -> Column:
     return kind.isNotNull() & (kind != F.lit("VOID"))
 
 
-def _check(rules: list[tuple[Column, str]]) -> Column:
+def _first_failure(rules: list[tuple[Column, str]]) -> Column:
     """Reason of the first rule that fails, or NULL when all hold."""
     expr = None
     for ok, reason in rules:
@@ -94,81 +128,72 @@ def _check(rules: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _transaction_columns(v: Column, text: Column) -> tuple[dict[str, Column], Column]:
-    values: dict[str, Column] = {}
-    rules: list[tuple[Column, str]] = [
-        (is_json_object(text, v), "message is not a JSON object"),
-        (is_json_string(v, "$.object_id"), "object_id is missing or not a string"),
-    ]
-    values["object_id"] = json_text(v, "$.object_id")
-    sent = strict_t_timestamp(F.when(is_json_string(v, "$.sent_dttm"), json_text(v, "$.sent_dttm")))
-    rules.append((sent.isNotNull(), "sent_dttm is not yyyy-MM-ddTHH:mm:ss"))
-    values["sent_dttm"] = sent
-    for name in ("operation_id",):
-        rules.append((is_json_string(v, f"$.payload.{name}"), f"{name} is missing or not a string"))
-        values[name] = json_text(v, f"$.payload.{name}")
-    for name in ("account_number_from", "account_number_to", "currency_code"):
-        kind, text = _field(v, name)
-        number = to_whole_number(F.when(_present(kind), text))
-        rules.append((number.isNotNull(), f"{name} is missing or not an integer"))
-        values[name] = number
-    for name in ("country", "status", "transaction_type"):
-        rules.append((is_json_string(v, f"$.payload.{name}"), f"{name} is missing or not a string"))
-        values[name] = json_text(v, f"$.payload.{name}")
-    kind, text = _field(v, "amount")
-    amount = to_exact_decimal(F.when(_present(kind), text), 14, 2)
-    rules.append((amount.isNotNull(), "amount is missing or not a decimal(14,2)"))
-    values["amount"] = amount
-    dt = lenient_timestamp(
-        F.when(is_json_string(v, "$.payload.transaction_dt"), json_text(v, "$.payload.transaction_dt"))
-    )
-    rules.append((dt.isNotNull(), "transaction_dt is missing or not a timestamp"))
-    values["transaction_dt"] = dt
-    return values, _check(rules)
-
-
-def _rate_columns(v: Column, text: Column) -> tuple[dict[str, Column], Column]:
-    values: dict[str, Column] = {}
-    rules: list[tuple[Column, str]] = [
-        (is_json_object(text, v), "message is not a JSON object"),
-        (is_json_string(v, "$.object_id"), "object_id is missing or not a string"),
-    ]
-    values["object_id"] = json_text(v, "$.object_id")
-    sent = lenient_timestamp(F.when(is_json_string(v, "$.sent_dttm"), json_text(v, "$.sent_dttm")))
-    rules.append((sent.isNotNull(), "sent_dttm is not a timestamp"))
-    values["sent_dttm"] = sent
-    day = lenient_timestamp(
-        F.when(is_json_string(v, "$.payload.date_update"), json_text(v, "$.payload.date_update"))
-    )
-    rules.append((day.isNotNull(), "date_update is missing or not a timestamp"))
-    values["date_update"] = day
-    for name in ("currency_code", "currency_code_with"):
-        kind, text = _field(v, name)
-        number = to_whole_number(F.when(_present(kind), text))
-        rules.append((number.isNotNull(), f"{name} is missing or not an integer"))
-        values[name] = number
-    kind, text = _field(v, "currency_with_div")
-    raw_rate = F.when(_present(kind), text).try_cast("decimal(38,24)")
-    rules.append((raw_rate.isNotNull(), "currency_with_div is missing or not a number"))
-    rules.append((F.abs(raw_rate) < MAX_ABS_RATE, "currency_with_div is 10 or more"))
-    values["currency_with_div"] = F.round(raw_rate, 13).cast("decimal(14,13)")
-    return values, _check(rules)
-
-
 def parse_checked(raw: DataFrame, object_type: str, keep: list[str] | None = None) -> DataFrame:
     """Raw rows of one exact type with their typed columns and ``_reason``;
-    columns named in ``keep`` are carried along."""
+    columns named in ``keep`` are carried along.
+
+    The work is staged so that every JSON lookup, cast and check runs once
+    per row: (1) kind and text of each field, (2) numbers and timestamps from
+    the text, (3) typed values, (4) the first failed rule from boolean flags.
+    A one-element generator at the end keeps a filter on ``_reason`` from
+    being pushed back into the stages, where it would repeat them.
+    """
+    fields = TRANSACTION_FIELDS if object_type == TRANSACTION else RATE_FIELDS
+    base = ["id", "object_type", "msg_value", "msg_dttm", *(keep or [])]
     rows = with_message(raw.where(F.col("object_type") == object_type), F.col("msg_value"))
-    build = _transaction_columns if object_type == TRANSACTION else _rate_columns
-    values, reason = build(F.col("_v"), F.col("msg_value"))
-    return rows.select(
-        "id",
-        "object_type",
-        "msg_value",
-        "msg_dttm",
-        *[c.alias(n) for n, c in values.items()],
-        reason.alias("_reason"),
-        *(keep or []),
+    v = F.col("_v")
+    stage1 = rows.select(
+        *base,
+        is_json_object(F.col("msg_value"), v).alias("_object"),
+        *[json_kind(v, path).alias(f"_k_{name}") for name, path, _ in fields],
+        *[json_text(v, path).alias(f"_t_{name}") for name, path, _ in fields],
+    )
+    second = []
+    for name, _, rule in fields:
+        k, t = F.col(f"_k_{name}"), F.col(f"_t_{name}")
+        if rule == "string":
+            second.append(F.when(k == "STRING", t).alias(f"_s_{name}"))
+            second.append((k == "STRING").alias(f"_ok_{name}"))
+        elif rule in _NUMERIC_SCALE:
+            second.append(F.when(_present(k), t).try_cast(f"decimal(38,{_NUMERIC_SCALE[rule]})").alias(f"_d_{name}"))
+        else:
+            convert = strict_t_timestamp if rule == "strict_ts" else lenient_timestamp
+            second.append(convert(F.when(k == "STRING", t)).alias(f"_s_{name}"))
+    stage2 = stage1.select(*base, "_object", *second)
+    third = []
+    for name, _, rule in fields:
+        if rule == "string":
+            third += [F.col(f"_s_{name}").alias(name), F.col(f"_ok_{name}")]
+        elif rule == "whole":
+            d = F.col(f"_d_{name}")
+            ok = (d == F.floor(d)) & (d >= F.lit(-(2**63))) & (d <= F.lit(2**63 - 1))
+            third.append(F.when(ok, d.cast("bigint")).alias(name))
+        elif rule == "money":
+            d = F.col(f"_d_{name}")
+            ok = (d == F.round(d, 2)) & (F.abs(d) < F.lit(10**12))
+            third.append(F.when(ok, d.cast("decimal(14,2)")).alias(name))
+        elif rule == "rate":
+            d = F.col(f"_d_{name}")
+            third.append((d.isNotNull()).alias(f"_ok_{name}"))
+            third.append((F.abs(d) < MAX_ABS_RATE).alias(f"_small_{name}"))
+            third.append(F.when(F.abs(d) < MAX_ABS_RATE, F.round(d, 13).cast("decimal(14,13)")).alias(name))
+        else:
+            third.append(F.col(f"_s_{name}").alias(name))
+    stage3 = stage2.select(*base, "_object", *third)
+    rules: list[tuple[Column, str]] = [(F.col("_object"), "message is not a JSON object")]
+    for name, _, rule in fields:
+        reason = _REASONS[rule].format(name)
+        if rule in ("string", "rate"):
+            rules.append((F.col(f"_ok_{name}"), reason))
+            if rule == "rate":
+                rules.append((F.col(f"_small_{name}"), f"{name} is 10 or more"))
+        else:
+            rules.append((F.col(name).isNotNull(), reason))
+    names = [name for name, _, _ in fields]
+    checked = F.struct(*[F.col(n) for n in names], _first_failure(rules).alias("_reason"))
+    out = stage3.select(*base, F.explode(F.array(checked)).alias("_p"))
+    return out.select(
+        "id", "object_type", "msg_value", "msg_dttm", *[f"_p.{n}" for n in names], "_p._reason", *(keep or [])
     )
 
 
