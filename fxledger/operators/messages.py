@@ -249,3 +249,11 @@ def reject_summary(raw: DataFrame) -> DataFrame:
 def raw_rows(df: DataFrame) -> DataFrame:
     """Columns of the raw log, in order."""
     return df.select(*RAW_COLUMNS)
+
+
+def rejects_by_reason(raw: DataFrame) -> DataFrame:
+    """Quarantined messages per arrival day, message type and first failed
+    rule, to spot a producer that starts sending a new kind of bad message."""
+    return message_rejects(raw).groupBy(
+        F.to_date("msg_dttm").alias("arrival_date"), "object_type", "reason"
+    ).agg(F.count(F.lit(1)).alias("messages"))

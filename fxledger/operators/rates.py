@@ -85,3 +85,26 @@ def rate_triangulation(
         implied.alias("implied"),
         (implied / F.col("direct").cast("double") - F.lit(1.0)).alias("deviation"),
     )
+
+
+def rate_gaps(day_rates: DataFrame) -> DataFrame:
+    """Runs of calendar days without a rate against the base currency, per
+    currency, between its first and last quoted day.
+
+    Publishing refuses a day whose currency has no rate; this lists the
+    holes in the quotes before that happens. One window per currency over
+    its distinct quoted days (bounded by the calendar).
+    """
+    days = day_rates.select("currency_code", "rate_date").distinct()
+    w = Window.partitionBy("currency_code").orderBy("rate_date")
+    nxt = F.lead("rate_date").over(w)
+    return (
+        days.withColumn("_next", nxt)
+        .where(F.datediff("_next", "rate_date") > 1)
+        .select(
+            "currency_code",
+            F.date_add("rate_date", 1).alias("gap_start"),
+            F.date_sub("_next", 1).alias("gap_end"),
+            (F.datediff("_next", "rate_date") - 1).cast("bigint").alias("days"),
+        )
+    )

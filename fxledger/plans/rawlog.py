@@ -128,3 +128,8 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Parsed and quarantined messages per arrival day and type."""
     return messages.reject_summary(Tables(spark, root).raw_log)
 
+
+
+def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages per arrival day, type and failed rule."""
+    return messages.rejects_by_reason(Tables(spark, root).raw_log)
