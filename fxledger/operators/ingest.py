@@ -40,21 +40,29 @@ def offsets_json(offsets: DataFrame, topic: str) -> str:
     return json.dumps({topic: {str(r["partition"]): int(r["next_offset"]) for r in rows}})
 
 
+MAX_PARTITIONS = 100_000
+"""Bound on (topic, partition) pairs in one batch; topics have far fewer."""
+
+
 def landed_positions(records: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw-log positions that may collide with ``records``.
 
     Offsets grow within a partition, so only log rows at or after the batch's
-    lowest offset per (topic, partition) can collide. That per-partition
-    minimum is bounded by the number of stream partitions and is broadcast.
+    lowest offset per (topic, partition) can collide. Those lows (one per
+    stream partition, bounded) become a literal predicate that reaches the
+    Parquet scan, where row groups whose offsets are all lower are skipped.
     """
     lows = records.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
-    lows = bounded_broadcast(lows)
-    return (
-        raw.select(*POSITION)
-        .join(lows, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("_low"))
-        .select(*POSITION)
-    )
+    bounds = lows.limit(MAX_PARTITIONS + 1).collect()
+    if len(bounds) > MAX_PARTITIONS:
+        raise ValueError(f"more than {MAX_PARTITIONS} stream partitions in one batch")
+    if not bounds:
+        return raw.select(*POSITION).limit(0)
+    cond = None
+    for b in bounds:
+        term = (F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]) & (F.col("offset") >= b["_low"])
+        cond = term if cond is None else cond | term
+    return raw.where(cond).select(*POSITION)
 
 
 def drop_replayed(records: DataFrame, raw: DataFrame) -> DataFrame:
@@ -66,10 +74,15 @@ def drop_replayed(records: DataFrame, raw: DataFrame) -> DataFrame:
     return unique.join(landed_positions(unique, raw), POSITION, "left_anti")
 
 
-def max_ingest_id(raw: DataFrame) -> int:
-    """Highest id in the raw log, 0 when it is empty."""
-    value = raw.agg(F.max("id")).first()[0]
-    return int(value) if value is not None else 0
+def max_ingest_id(raw: DataFrame, at_least: int = 0) -> int:
+    """Highest id in the raw log, 0 when it is empty.
+
+    ``at_least`` is a known lower bound of that id (a high-water mark kept
+    beside the log). It becomes a pushed filter, so only the newest row groups
+    are read; a stale bound costs reading more, never a wrong answer.
+    """
+    value = raw.where(F.col("id") >= F.lit(at_least)).agg(F.max("id")).first()[0]
+    return int(value) if value is not None else int(at_least)
 
 
 def assign_ingest_ids(new: DataFrame, last_id: int) -> DataFrame:

@@ -108,6 +108,20 @@ class LedgerStore:
             .parquet(self.path("load_cursors"))
         )
 
+    def ingest_mark(self) -> int:
+        """Highest ingest id known to be landed (0 when none is recorded)."""
+        try:
+            value = self.spark.read.parquet(self.path("ingest_mark")).agg(F.max("last_id")).first()[0]
+        except AnalysisException:
+            return 0
+        return int(value) if value is not None else 0
+
+    def set_ingest_mark(self, last_id: int) -> None:
+        """Record ``last_id`` as landed; the mark only ever grows."""
+        self.spark.range(1).select(F.lit(last_id).cast("bigint").alias("last_id")).write.mode(
+            "append"
+        ).parquet(self.path("ingest_mark"))
+
     def seed(self, source_root: str, names: list[str]) -> "LedgerStore":
         """Start this ledger from copies of tables under ``source_root``."""
         for name in names:
