@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxledger.operators.joins import bounded_broadcast
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -85,15 +84,21 @@ def max_ingest_id(raw: DataFrame, at_least: int = 0) -> int:
     return int(value) if value is not None else int(at_least)
 
 
-def assign_ingest_ids(new: DataFrame, last_id: int) -> DataFrame:
+def assign_ingest_ids(new: DataFrame, last_id: int, max_rows: int | None = None) -> DataFrame:
     """Give ``new`` ids ``last_id + 1 ...`` in (topic, partition, offset) order.
 
-    The rows are range-partitioned on the position (a busy stream partition
-    is split across tasks) and sorted within each task. Each row's id is
-    ``last_id`` + the rows of all earlier tasks + its place in its task. The
-    per-task counts (one row per task) are the only thing combined; the
-    numbered rows are checkpointed so both passes see the same order.
+    When the batch is known to hold at most ``max_rows`` rows (a stream
+    micro-batch under its trigger cap), one ordered window numbers it.
+    Otherwise the rows are range-partitioned on the position (a busy stream
+    partition is split across tasks) and sorted within each task; each row's
+    id is ``last_id`` + the rows of all earlier tasks + its place in its task.
+    Only the per-task counts are combined, and they are broadcast: there is
+    one per task. The numbered rows are checkpointed so both passes see the
+    same order.
     """
+    if max_rows is not None:
+        w = Window.orderBy(*POSITION)
+        return new.withColumn("id", F.lit(last_id) + F.row_number().over(w))
     ordered = new.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
     numbered = ordered.withColumn("_task", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_task").cast("bigint"), 33)
@@ -101,8 +106,7 @@ def assign_ingest_ids(new: DataFrame, last_id: int) -> DataFrame:
     numbered = numbered.checkpoint()
     counts = numbered.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
-    counts = counts.select("_task", F.coalesce(before, F.lit(0)).alias("_before"))
-    counts = bounded_broadcast(counts)
+    counts = F.broadcast(counts.select("_task", F.coalesce(before, F.lit(0)).alias("_before")))
     return numbered.join(counts, "_task").withColumn(
         "id", F.lit(last_id) + F.col("_before") + F.col("_pos") + F.lit(1)
     ).drop("_task", "_pos", "_before")

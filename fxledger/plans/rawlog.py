@@ -41,18 +41,20 @@ def assign_ingest_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def land_batch(store: LedgerStore, records: DataFrame) -> DataFrame:
+def land_batch(store: LedgerStore, records: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Append every not-yet-landed record of ``records`` to the store's raw
     log with fresh ingest ids; returns the rows appended.
 
     Safe to rerun: positions already in the log are dropped first. The
     high-water mark of ingest ids is written after the rows, so after a crash
     it can only lag, which widens the next id scan but never reuses an id.
+    ``max_rows`` bounds the batch when the caller knows it (a capped stream
+    micro-batch).
     """
     raw = store.read("raw_log")
     new = ingest.drop_replayed(records, raw)
     last = ingest.max_ingest_id(raw, store.ingest_mark())
-    numbered = ingest.assign_ingest_ids(new, last)
+    numbered = ingest.assign_ingest_ids(new, last, max_rows)
     landed = messages.extract_envelope(numbered, keep=["id"]).select(*RAW_COLUMNS).checkpoint()
     store.append("raw_log", landed)
     store.set_ingest_mark(ingest.max_ingest_id(landed, last))

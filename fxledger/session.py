@@ -27,7 +27,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_KEY} to a folder that every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="fxledger-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
