@@ -63,7 +63,7 @@ def land_batch(store: LedgerStore, records: DataFrame, max_rows: int | None = No
 
 def append_raw(spark: SparkSession, root: str) -> DataFrame:
     """The raw log after one batch ingest of the stream records."""
-    store = LedgerStore(spark, fresh_folder(spark, "append-raw")).seed(root, ["raw_log"])
+    store = LedgerStore(spark, fresh_folder(spark, "append-raw")).based_on(root, ["raw_log"])
     land_batch(store, Tables(spark, root).bus_records)
     return store.read("raw_log")
 

@@ -124,7 +124,8 @@ MART_TABLES = ["pay_txn", "pay_rate", "mart_published"]
 
 
 def _store(spark: SparkSession, root: str, label: str, names: list[str]) -> LedgerStore:
-    return LedgerStore(spark, fresh_folder(spark, label)).seed(root, names)
+    """A fresh store reading the input tables under ``root`` in place."""
+    return LedgerStore(spark, fresh_folder(spark, label)).based_on(root, names)
 
 
 def stage_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +152,9 @@ def append_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def rebuild_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The whole mart after rebuilding every day that passes the rate check."""
-    return rebuild_metrics_into(_store(spark, root, "rebuild-metrics", MART_TABLES))
+    store = LedgerStore(spark, fresh_folder(spark, "rebuild-metrics"))
+    store.based_on(root, ["pay_txn", "pay_rate"]).seed(root, ["mart_published"])
+    return rebuild_metrics_into(store)
 
 
 def backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,10 @@ Layout under ``root``:
   that may be being read.
 * ``quarantine``              - rejected messages with their reason.
 * ``reports/<name>``          - check results jobs leave for operators.
+
+A store can start from an immutable base folder of input tables: those
+tables are read as base rows plus the rows this store appended, so no
+copy is made. Tables that jobs overwrite must be seeded (copied) instead.
 """
 
 from __future__ import annotations
@@ -20,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fxledger.sources.tables import SCHEMAS, read_table
 from pyspark.sql import types as T
 
+from fxledger.sources.tables import SCHEMAS, read_table
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("object_type", T.StringType()),
@@ -48,6 +53,9 @@ STORE_SCHEMAS = {
 
 MAX_RECORDS_PER_FILE = 1_000_000
 
+INPUT_NAMES = {"mart": "mart_published"}
+"""Store table names whose input table is named differently."""
+
 
 class LedgerStore:
     """Tables of one ledger under ``root``, readable and appendable."""
@@ -55,12 +63,26 @@ class LedgerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base: str | None = None
+        self.base_tables: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table; a table never written reads as empty."""
+    def based_on(self, source_root: str, names: list[str]) -> "LedgerStore":
+        """Read input tables ``names`` under ``source_root`` as this store's
+        starting rows, without copying them; appends land in this store."""
+        self.base = source_root
+        self.base_tables = set(names)
+        return self
+
+    def _base_rows(self, name: str) -> DataFrame | None:
+        input_name = INPUT_NAMES.get(name, name)
+        if self.base is None or input_name not in self.base_tables:
+            return None
+        return read_table(self.spark, self.base, input_name)
+
+    def _own_rows(self, name: str) -> DataFrame:
         schema = STORE_SCHEMAS.get(name)
         try:
             df = self.spark.read.parquet(self.path(name))
@@ -72,6 +94,13 @@ class LedgerStore:
             return df
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
+    def read(self, name: str) -> DataFrame:
+        """Read a table: base rows, if any, plus this store's rows. A table
+        never written reads as empty."""
+        own = self._own_rows(name)
+        base = self._base_rows(name)
+        return own if base is None else base.unionByName(own)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
@@ -80,6 +109,8 @@ class LedgerStore:
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df``."""
+        if self._base_rows(name) is not None:
+            raise ValueError(f"{name} is read from a base folder; seed it to overwrite partitions")
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -88,10 +119,13 @@ class LedgerStore:
         )
 
     def read_cursors(self) -> DataFrame:
-        """The newest cursor snapshot."""
+        """The newest cursor snapshot (the base table before the first one)."""
         try:
             df = self.spark.read.parquet(self.path("load_cursors"))
         except AnalysisException:
+            base = self._base_rows("load_cursors")
+            if base is not None:
+                return base
             return self.spark.createDataFrame([], SCHEMAS["load_cursors"])
         newest = df.agg(F.max("snapshot")).first()[0]
         return df.where(F.col("snapshot") == newest).select("workflow_key", "workflow_settings")

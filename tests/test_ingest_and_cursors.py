@@ -4,6 +4,8 @@ Stream records and cursor settings here are made up for the test.
 """
 
 import json
+
+import pytest
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -82,9 +84,11 @@ def test_cursor_upsert_replaces_by_key(spark):
     ]
 
 
-def test_staging_rerun_adds_nothing(spark):
+@pytest.mark.parametrize("copy", [True, False])
+def test_staging_rerun_adds_nothing(spark, copy):
     root = data_root("sf0.01")
-    store = LedgerStore(spark, fresh_folder(spark, "test-staging")).seed(root, staging.STAGING_TABLES)
+    store = LedgerStore(spark, fresh_folder(spark, "test-staging"))
+    store = store.seed(root, staging.STAGING_TABLES) if copy else store.based_on(root, staging.STAGING_TABLES)
     before = store.read("pay_txn").count()
     first = staging.stage_transactions_into(store)
     staged, rejected = first.staged.count(), first.rejected.count()
