@@ -168,6 +168,30 @@ def rate_coverage(txn: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -
     )
 
 
+def coverage_from_metrics(metrics: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
+    """``rate_coverage`` from already computed mart rows.
+
+    Every mart key is a (day, currency) of current versions, so checking the
+    mart's keys against the daily rates gives the same report without a
+    second pass over the transactions.
+    """
+    keys = metrics.where(F.col("currency_from") != base).select("date_update", "currency_from")
+    counts = bounded_broadcast(
+        daily_rates(rates, base).groupBy("currency_code", "rate_date").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    joined = keys.join(
+        counts,
+        (keys["currency_from"] == counts["currency_code"]) & (keys["date_update"] == counts["rate_date"]),
+        "left",
+    )
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    return (
+        joined.select("date_update", "currency_from", n.alias("rates"))
+        .where("rates <> 1")
+        .withColumn("problem", F.when(F.col("rates") == 0, "missing").otherwise("conflict"))
+    )
+
+
 def new_metric_rows(metrics: DataFrame, published: DataFrame) -> DataFrame:
     """Computed rows whose (day, currency) the published mart lacks.
 

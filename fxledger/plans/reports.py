@@ -187,7 +187,3 @@ def mart_drift(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return drift(t.mart_published, mart.global_metrics(t.pay_txn, t.pay_rate))
 
-
-def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Runs of days without a base-currency rate, per currency."""
-    return rates.rate_gaps(mart.daily_rates(Tables(spark, root).pay_rate))

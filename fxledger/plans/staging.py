@@ -83,8 +83,11 @@ def load_metrics_into(store: LedgerStore) -> PublishResult:
     """Insert computed mart rows for keys not stored yet, refusing days with a
     missing or conflicting rate. Appends in one write; reports refused days."""
     txn, rates, stored = store.read("pay_txn"), store.read("pay_rate"), store.read("mart")
-    candidates = mart.new_metric_rows(mart.global_metrics(txn, rates), stored)
-    coverage = mart.rate_coverage(txn, rates)
+    # The computed mart is small (days x currencies): materialize it once and
+    # derive the rate check from it instead of reading the transactions again.
+    metrics = mart.global_metrics(txn, rates).checkpoint()
+    coverage = mart.coverage_from_metrics(metrics, rates).checkpoint()
+    candidates = mart.new_metric_rows(metrics, stored)
     inserted = publish.publishable_rows(candidates, coverage).checkpoint()
     refused = publish.refused_days(candidates, coverage).checkpoint()
     store.append("mart", inserted.select(*MART_COLUMNS), ["date_update"])
@@ -95,9 +98,9 @@ def load_metrics_into(store: LedgerStore) -> PublishResult:
 def rebuild_metrics_into(store: LedgerStore) -> DataFrame:
     """Recompute every day that passes the rate check and overwrite only
     those day partitions; report the days kept as stored."""
-    txn, rates, stored = store.read("pay_txn"), store.read("pay_rate"), store.read("mart")
-    current = mart.global_metrics(txn, rates)
-    coverage = mart.rate_coverage(txn, rates)
+    txn, rates = store.read("pay_txn"), store.read("pay_rate")
+    current = mart.global_metrics(txn, rates).checkpoint()
+    coverage = mart.coverage_from_metrics(current, rates).checkpoint()
     days = publish.rebuilt_days(current, coverage)
     fresh = current.join(days, "date_update", "left_semi").select(*MART_COLUMNS).checkpoint()
     kept = (

@@ -107,3 +107,14 @@ def test_first_write_wins(spark, ledger):
     recomputed = mart.global_metrics(later, rates)
     assert measures(recomputed)[(date(2022, 10, 1), 430)] == (D("15.00"), 2, D("7.50"), 2)
     assert mart.new_metric_rows(recomputed, published).count() == 0
+
+
+def test_coverage_from_mart_equals_coverage(spark):
+    from conftest import data_root
+    from fxledger.sources.tables import Tables
+
+    for scale in ("sf0.01", "odd"):
+        t = Tables(spark, data_root(scale))
+        direct = sorted(map(tuple, mart.rate_coverage(t.pay_txn, t.pay_rate).collect()))
+        derived = mart.coverage_from_metrics(mart.global_metrics(t.pay_txn, t.pay_rate), t.pay_rate)
+        assert sorted(map(tuple, derived.collect())) == direct and direct
