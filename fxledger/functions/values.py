@@ -50,23 +50,32 @@ def is_json_number(v: Column, path: str) -> Column:
     )
 
 
+def whole_from_decimal(d: Column) -> Column:
+    """A 64-bit integer from a decimal with no fraction; NULL otherwise."""
+    ok = (d == F.floor(d)) & (d >= F.lit(_LONG_MIN)) & (d <= F.lit(_LONG_MAX))
+    return F.when(ok, d.cast("bigint"))
+
+
 def to_whole_number(text: Column) -> Column:
     """A 64-bit integer from numeric text with no fraction (``12``, ``12.0``);
     NULL for anything else."""
-    d = text.try_cast("decimal(38,10)")
-    ok = (d == F.floor(d)) & (d >= F.lit(_LONG_MIN)) & (d <= F.lit(_LONG_MAX))
-    return F.when(ok, d.cast("bigint"))
+    return whole_from_decimal(text.try_cast("decimal(38,10)"))
 
 
-def to_exact_decimal(text: Column, precision: int, scale: int) -> Column:
-    """A decimal(precision, scale) from numeric text only when no digit is lost
-    and it fits; NULL otherwise."""
-    d = text.try_cast("decimal(38,18)")
+def exact_decimal_from(d: Column, precision: int, scale: int) -> Column:
+    """``d`` as decimal(precision, scale) only when no digit is lost and it
+    fits; NULL otherwise."""
     limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
     ok = (d == F.round(d, scale)) & (F.abs(d) < limit)
     return F.when(ok, d.cast(f"decimal({precision},{scale})"))
 
 
+def to_exact_decimal(text: Column, precision: int, scale: int) -> Column:
+    """A decimal(precision, scale) from numeric text only when no digit is
+    lost and it fits; NULL otherwise."""
+    return exact_decimal_from(text.try_cast("decimal(38,18)"), precision, scale)
+
+
 def strict_t_timestamp(text: Column) -> Column:
     """Timestamp from text in exactly the ``yyyy-MM-ddTHH:mm:ss`` form."""
     return F.when(text.rlike(STRICT_T_PATTERN), text.try_cast("timestamp_ntz"))

@@ -17,8 +17,8 @@ from fxledger.functions.values import (
     json_text,
     lenient_timestamp,
     strict_t_timestamp,
-    to_exact_decimal,
-    to_whole_number,
+    exact_decimal_from,
+    whole_from_decimal,
 )
 from fxledger.sources.tables import RATE_COLUMNS, RAW_COLUMNS, TXN_COLUMNS
 
@@ -165,13 +165,9 @@ def parse_checked(raw: DataFrame, object_type: str, keep: list[str] | None = Non
         if rule == "string":
             third += [F.col(f"_s_{name}").alias(name), F.col(f"_ok_{name}")]
         elif rule == "whole":
-            d = F.col(f"_d_{name}")
-            ok = (d == F.floor(d)) & (d >= F.lit(-(2**63))) & (d <= F.lit(2**63 - 1))
-            third.append(F.when(ok, d.cast("bigint")).alias(name))
+            third.append(whole_from_decimal(F.col(f"_d_{name}")).alias(name))
         elif rule == "money":
-            d = F.col(f"_d_{name}")
-            ok = (d == F.round(d, 2)) & (F.abs(d) < F.lit(10**12))
-            third.append(F.when(ok, d.cast("decimal(14,2)")).alias(name))
+            third.append(exact_decimal_from(F.col(f"_d_{name}"), 14, 2).alias(name))
         elif rule == "rate":
             d = F.col(f"_d_{name}")
             third.append((d.isNotNull()).alias(f"_ok_{name}"))
