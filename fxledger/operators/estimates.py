@@ -47,8 +47,12 @@ def heavy_senders(latest: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def stratified_sample(txn: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of ``fraction`` taken independently within every
-    currency: each row is kept at most once, with the same probability."""
-    codes = [r[0] for r in txn.select("currency_code").distinct().collect()]
-    sampled = txn.sampleBy("currency_code", {c: fraction for c in codes if c is not None}, seed)
+    """A Bernoulli sample taken independently within every currency: each row
+    is kept at most once, with probability ``fraction``.
+
+    With the same fraction in every currency, sampling within each stratum is
+    one uniform draw per row, so no list of currencies is gathered on the
+    driver and every task samples its own rows.
+    """
+    sampled = txn.where(F.rand(seed) < F.lit(fraction))
     return sampled.select("id", "operation_id", "currency_code", "amount", "status", "transaction_dt")
