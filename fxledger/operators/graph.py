@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.operators.joins import hot_keys, salt_big_side, salt_small_side
 from fxledger.session import checkpoint_root
 
 CHECKPOINT_EVERY = 4
+HUB_EDGES = 100_000
+"""An account with at least this many edges is a hub: its edges are spread
+over salt buckets in every round's join instead of meeting in one task."""
 
 
 def _ensure_checkpoints(df: DataFrame) -> None:
@@ -23,12 +27,13 @@ def _ensure_checkpoints(df: DataFrame) -> None:
         sc.setCheckpointDir(root)
 
 
-def transfer_components(eligible: DataFrame, max_rounds: int = 200) -> DataFrame:
+def transfer_components(eligible: DataFrame, max_rounds: int = 200, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Connected components of the undirected transfer graph.
 
     Label propagation with shortcutting: every account takes the smallest
     label among itself and its neighbours, then jumps to its label's label.
-    The component id is the smallest account in the component.
+    The component id is the smallest account in the component. Hub accounts
+    are salted in the edge join (see ``HUB_EDGES``).
     """
     _ensure_checkpoints(eligible)
     pairs = eligible.select(
@@ -40,12 +45,16 @@ def transfer_components(eligible: DataFrame, max_rounds: int = 200) -> DataFrame
         .distinct()
         .checkpoint()
     )
+    hubs = hot_keys(edges, "a", hub_edges)
+    edges = salt_big_side(edges, "a", hubs, "b").checkpoint()
+    hubs = hubs.withColumnRenamed("a", "v")
     vertices = pairs.select(F.col("a").alias("v")).unionByName(pairs.select(F.col("b").alias("v"))).distinct()
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
     for round_no in range(max_rounds):
-        offered = edges.join(labels, edges["a"] == labels["v"]).select(
-            F.col("b").alias("v"), F.col("label")
-        )
+        salted = salt_small_side(labels, "v", hubs)
+        offered = edges.join(
+            salted, (edges["a"] == salted["v"]) & (edges["_salt"] == salted["_salt"])
+        ).select(F.col("b").alias("v"), F.col("label"))
         best = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         parent = best.select(F.col("v").alias("_p"), F.col("label").alias("_pl"))
         jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
@@ -72,12 +81,14 @@ def account_rank(
     damping: float = 0.85,
     tolerance: float = 1e-11,
     max_rounds: int = 300,
+    hub_edges: int = HUB_EDGES,
 ) -> DataFrame:
     """PageRank over the weighted, directed transfer graph.
 
     Edge weight is the number of rows from sender to receiver (self-edges
     included). Rank held by accounts without outgoing edges is spread evenly
-    over all accounts, so ranks always sum to 1.
+    over all accounts, so ranks always sum to 1. Hub senders are salted in
+    the edge join (see ``HUB_EDGES``).
     """
     _ensure_checkpoints(latest)
     edges = (
@@ -86,6 +97,8 @@ def account_rank(
     )
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     edges = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
+    hubs = hot_keys(edges, "src", hub_edges)
+    edges = salt_big_side(edges, "src", hubs, "dst").checkpoint()
     vertices = (
         edges.select(F.col("src").alias("account"))
         .unionByName(edges.select(F.col("dst").alias("account")))
@@ -102,8 +115,9 @@ def account_rank(
     cached = None
     for round_no in range(max_rounds):
         dangling = ranks.where(~F.col("_sends")).agg(F.sum("rank")).first()[0] or 0.0
+        salted = salt_small_side(ranks.select(F.col("account").alias("src"), "rank"), "src", hubs)
         flow = (
-            edges.join(ranks.select(F.col("account").alias("src"), "rank"), "src")
+            edges.join(salted, ["src", "_salt"])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )

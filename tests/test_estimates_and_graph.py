@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from conftest import data_root
 from fxledger.operators import activity, estimates, graph, mart
@@ -61,7 +62,8 @@ def test_stratified_sample_sizes(spark):
     assert sample.count() == sample.select("id", "operation_id", "amount", "status").count()
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("hub_edges", [100_000, 2])
+def test_components_match_union_find(spark, hub_edges):
     eligible = mart.eligible_transactions(Tables(spark, data_root("sf0.001")).pay_txn)
     edges = [(r.account_number_from, r.account_number_to) for r in eligible.collect()]
     parent = {}
@@ -81,11 +83,12 @@ def test_components_match_union_find(spark):
     for v in list(parent):
         members[find(v)].append(v)
     expected = {v: (min(m), len(m)) for m in members.values() for v in m}
-    got = {r.account: (r.component, r.size) for r in graph.transfer_components(eligible).collect()}
+    got = {r.account: (r.component, r.size) for r in graph.transfer_components(eligible, hub_edges=hub_edges).collect()}
     assert got == expected
 
 
-def test_rank_matches_power_iteration(spark):
+@pytest.mark.parametrize("hub_edges", [100_000, 2])
+def test_rank_matches_power_iteration(spark, hub_edges):
     lat = latest(spark, "sf0.001")
     edges = Counter((r.account_number_from, r.account_number_to) for r in lat.collect())
     nodes = sorted({a for e in edges for a in e})
@@ -104,7 +107,7 @@ def test_rank_matches_power_iteration(spark):
             rank = new
             break
         rank = new
-    got = {r.account: r.rank for r in graph.account_rank(lat).collect()}
+    got = {r.account: r.rank for r in graph.account_rank(lat, hub_edges=hub_edges).collect()}
     assert set(got) == set(nodes)
     for a in nodes:
         assert math.isclose(got[a], rank[idx[a]], rel_tol=1e-6, abs_tol=1e-12)
