@@ -132,17 +132,22 @@ def velocity_alerts(
     ops = ops.where(F.col("start").isNotNull() & (F.col("account") != system_account))
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', start)")
     width = window_seconds * 1_000_000
-    ops = ops.select("account", "start", micros.alias("_us")).withColumn(
-        "_bucket", F.floor(F.col("_us") / F.lit(width))
+    bucket = F.floor(micros / F.lit(width))
+    copies = F.explode(
+        F.array(
+            F.struct(bucket.alias("_bucket"), F.lit(True).alias("_own")),
+            F.struct((bucket - 1).alias("_bucket"), F.lit(False).alias("_own")),
+        )
+    )
+    ops = ops.select("account", "start", micros.alias("_us"), copies.alias("_c")).select(
+        "account", "start", "_us", "_c._bucket", "_c._own"
     )
-    own = ops.withColumn("_own", F.lit(True))
-    spill = ops.withColumn("_bucket", F.col("_bucket") - 1).withColumn("_own", F.lit(False))
     w = (
         Window.partitionBy("account", "_bucket")
         .orderBy("_us")
         .rangeBetween(0, width - 1)
     )
-    counted = own.unionByName(spill).withColumn("ops", F.count(F.lit(1)).over(w))
+    counted = ops.withColumn("ops", F.count(F.lit(1)).over(w))
     return (
         counted.where(F.col("_own") & (F.col("ops") >= min_ops))
         .select("account", F.col("start").alias("window_start"), "ops")
