@@ -128,71 +128,112 @@ def _first_failure(rules: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def parse_checked(raw: DataFrame, object_type: str, keep: list[str] | None = None) -> DataFrame:
-    """Raw rows of one exact type with their typed columns and ``_reason``;
-    columns named in ``keep`` are carried along.
+_TYPE_FIELDS = {TRANSACTION: TRANSACTION_FIELDS, CURRENCY: RATE_FIELDS}
+_TYPE_TAGS = {TRANSACTION: "t", CURRENCY: "r"}
 
-    The work is staged so that every JSON lookup, cast and check runs once
-    per row: (1) kind and text of each field, (2) numbers and timestamps from
-    the text, (3) typed values, (4) the first failed rule from boolean flags.
-    A one-element generator at the end keeps a filter on ``_reason`` from
-    being pushed back into the stages, where it would repeat them.
+
+def _staged_checks(
+    rows: DataFrame, base: list[str], object_types: list[str]
+) -> tuple[DataFrame, dict[str, list[tuple[Column, str]]], dict[str, dict[str, str]]]:
+    """Typed values and rule flags of every field of ``object_types``.
+
+    Staged so that every JSON lookup, cast and check runs once per row:
+    (1) kind and text of each JSON path, (2) numbers and timestamps from the
+    text, (3) typed values and flags. Returns the stage-3 frame, the rules of
+    each type in validation order and each type's value column per field.
     """
-    fields = TRANSACTION_FIELDS if object_type == TRANSACTION else RATE_FIELDS
-    base = ["id", "object_type", "msg_value", "msg_dttm", *(keep or [])]
-    rows = with_message(raw.where(F.col("object_type") == object_type), F.col("msg_value"))
     v = F.col("_v")
+    paths: dict[str, int] = {}
+    for t in object_types:
+        for _, path, _ in _TYPE_FIELDS[t]:
+            paths.setdefault(path, len(paths))
     stage1 = rows.select(
         *base,
         is_json_object(F.col("msg_value"), v).alias("_object"),
-        *[json_kind(v, path).alias(f"_k_{name}") for name, path, _ in fields],
-        *[json_text(v, path).alias(f"_t_{name}") for name, path, _ in fields],
+        *[json_kind(v, p).alias(f"_k{i}") for p, i in paths.items()],
+        *[json_text(v, p).alias(f"_t{i}") for p, i in paths.items()],
     )
-    second = []
-    for name, _, rule in fields:
-        k, t = F.col(f"_k_{name}"), F.col(f"_t_{name}")
-        if rule == "string":
-            second.append(F.when(k == "STRING", t).alias(f"_s_{name}"))
-            second.append((k == "STRING").alias(f"_ok_{name}"))
-        elif rule in _NUMERIC_SCALE:
-            second.append(F.when(_present(k), t).try_cast(f"decimal(38,{_NUMERIC_SCALE[rule]})").alias(f"_d_{name}"))
-        else:
-            convert = strict_t_timestamp if rule == "strict_ts" else lenient_timestamp
-            second.append(convert(F.when(k == "STRING", t)).alias(f"_s_{name}"))
+    second, third = [], []
+    rules: dict[str, list[tuple[Column, str]]] = {}
+    values: dict[str, dict[str, str]] = {}
+    for t in object_types:
+        tag = _TYPE_TAGS[t]
+        rules[t] = [(F.col("_object"), "message is not a JSON object")]
+        values[t] = {}
+        for name, path, rule in _TYPE_FIELDS[t]:
+            i = paths[path]
+            k, text = F.col(f"_k{i}"), F.col(f"_t{i}")
+            col = f"{tag}_{name}"
+            values[t][name] = col
+            reason = _REASONS[rule].format(name)
+            if rule == "string":
+                second.append(F.when(k == "STRING", text).alias(f"_s_{col}"))
+                second.append((k == "STRING").alias(f"_ok_{col}"))
+                third += [F.col(f"_s_{col}").alias(col), F.col(f"_ok_{col}")]
+                rules[t].append((F.col(f"_ok_{col}"), reason))
+            elif rule in _NUMERIC_SCALE:
+                scale = _NUMERIC_SCALE[rule]
+                second.append(F.when(_present(k), text).try_cast(f"decimal(38,{scale})").alias(f"_d_{col}"))
+                d = F.col(f"_d_{col}")
+                if rule == "whole":
+                    third.append(whole_from_decimal(d).alias(col))
+                    rules[t].append((F.col(col).isNotNull(), reason))
+                elif rule == "money":
+                    third.append(exact_decimal_from(d, 14, 2).alias(col))
+                    rules[t].append((F.col(col).isNotNull(), reason))
+                else:
+                    small = F.abs(d) < MAX_ABS_RATE
+                    third += [
+                        d.isNotNull().alias(f"_ok_{col}"),
+                        small.alias(f"_small_{col}"),
+                        F.when(small, F.round(d, 13).cast("decimal(14,13)")).alias(col),
+                    ]
+                    rules[t].append((F.col(f"_ok_{col}"), reason))
+                    rules[t].append((F.col(f"_small_{col}"), f"{name} is 10 or more"))
+            else:
+                convert = strict_t_timestamp if rule == "strict_ts" else lenient_timestamp
+                second.append(convert(F.when(k == "STRING", text)).alias(f"_s_{col}"))
+                third.append(F.col(f"_s_{col}").alias(col))
+                rules[t].append((F.col(col).isNotNull(), reason))
     stage2 = stage1.select(*base, "_object", *second)
-    third = []
-    for name, _, rule in fields:
-        if rule == "string":
-            third += [F.col(f"_s_{name}").alias(name), F.col(f"_ok_{name}")]
-        elif rule == "whole":
-            third.append(whole_from_decimal(F.col(f"_d_{name}")).alias(name))
-        elif rule == "money":
-            third.append(exact_decimal_from(F.col(f"_d_{name}"), 14, 2).alias(name))
-        elif rule == "rate":
-            d = F.col(f"_d_{name}")
-            third.append((d.isNotNull()).alias(f"_ok_{name}"))
-            third.append((F.abs(d) < MAX_ABS_RATE).alias(f"_small_{name}"))
-            third.append(F.when(F.abs(d) < MAX_ABS_RATE, F.round(d, 13).cast("decimal(14,13)")).alias(name))
-        else:
-            third.append(F.col(f"_s_{name}").alias(name))
     stage3 = stage2.select(*base, "_object", *third)
-    rules: list[tuple[Column, str]] = [(F.col("_object"), "message is not a JSON object")]
-    for name, _, rule in fields:
-        reason = _REASONS[rule].format(name)
-        if rule in ("string", "rate"):
-            rules.append((F.col(f"_ok_{name}"), reason))
-            if rule == "rate":
-                rules.append((F.col(f"_small_{name}"), f"{name} is 10 or more"))
-        else:
-            rules.append((F.col(name).isNotNull(), reason))
-    names = [name for name, _, _ in fields]
-    checked = F.struct(*[F.col(n) for n in names], _first_failure(rules).alias("_reason"))
+    return stage3, rules, values
+
+
+def parse_checked(raw: DataFrame, object_type: str, keep: list[str] | None = None) -> DataFrame:
+    """Raw rows of one exact type with their typed columns and ``_reason``;
+    columns named in ``keep`` are carried along.
+
+    A one-element generator at the end keeps a filter on ``_reason`` from
+    being pushed back into the staged checks, where it would repeat them.
+    """
+    base = ["id", "object_type", "msg_value", "msg_dttm", *(keep or [])]
+    rows = with_message(raw.where(F.col("object_type") == object_type), F.col("msg_value"))
+    stage3, rules, values = _staged_checks(rows, base, [object_type])
+    names = [name for name, _, _ in _TYPE_FIELDS[object_type]]
+    checked = F.struct(
+        *[F.col(values[object_type][n]).alias(n) for n in names],
+        _first_failure(rules[object_type]).alias("_reason"),
+    )
     out = stage3.select(*base, F.explode(F.array(checked)).alias("_p"))
     return out.select(
         "id", "object_type", "msg_value", "msg_dttm", *[f"_p.{n}" for n in names], "_p._reason", *(keep or [])
     )
 
 
+def check_messages(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every transaction and rate message with the first rule it fails
+    (``_reason``, NULL when it parses), both types in one scan."""
+    types = [TRANSACTION, CURRENCY]
+    base = ["id", "object_type", "msg_value", "msg_dttm", *(keep or [])]
+    rows = with_message(raw.where(F.col("object_type").isin(*types)), F.col("msg_value"))
+    stage3, rules, _ = _staged_checks(rows, base, types)
+    reason = F.when(F.col("object_type") == TRANSACTION, _first_failure(rules[TRANSACTION])).otherwise(
+        _first_failure(rules[CURRENCY])
+    )
+    return stage3.select(*base, F.explode(F.array(reason)).alias("_reason"))
+
+
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """Every valid transaction message as the 13 typed staged columns."""
     return parse_checked(raw, TRANSACTION).where(F.col("_reason").isNull()).select(*TXN_COLUMNS)
@@ -227,15 +268,12 @@ def split_rates(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def message_rejects(raw: DataFrame) -> DataFrame:
     """Quarantine of every transaction or rate message that fails its parse."""
-    return rejects(parse_checked(raw, TRANSACTION)).unionByName(rejects(parse_checked(raw, CURRENCY)))
+    return rejects(check_messages(raw))
 
 
 def reject_summary(raw: DataFrame) -> DataFrame:
     """Per arrival day and message type: messages, parsed and quarantined."""
-    both = parse_checked(raw, TRANSACTION).select("msg_dttm", "object_type", "_reason").unionByName(
-        parse_checked(raw, CURRENCY).select("msg_dttm", "object_type", "_reason")
-    )
-    return both.groupBy(F.to_date("msg_dttm").alias("arrival_date"), "object_type").agg(
+    return check_messages(raw).groupBy(F.to_date("msg_dttm").alias("arrival_date"), "object_type").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("_reason").isNull()).alias("parsed"),
         F.count_if(F.col("_reason").isNotNull()).alias("rejected"),
