@@ -17,30 +17,42 @@ QUANTILE_ACCURACY = 10_000
 def offset_gaps(raw: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
     """Maximal runs of offsets missing inside each (topic, partition).
 
-    Offsets are cut into fixed blocks. Gaps inside a block come from a window
-    over that block alone; gaps between blocks come from a window over the
-    per-block (min, max) summary. A busy stream partition is therefore spread
-    over many tasks instead of one.
+    One pass: offsets are cut into fixed blocks and each block is ordered on
+    its own (one task's work), which finds gaps inside blocks and marks each
+    block's first and last offset. A second window runs over only those
+    marks per stream partition, where the next mark after a block's last
+    offset is the next non-empty block's first. A busy stream partition is
+    therefore spread over many tasks. Repeated offsets differ by zero and
+    never form a gap.
     """
-    offsets = raw.select("topic", "partition", "offset").distinct().withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(block))
+    rows = raw.select("topic", "partition", "offset").withColumn("_block", F.floor(F.col("offset") / F.lit(block)))
+    in_block = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
+    marked = rows.select(
+        "topic",
+        "partition",
+        "offset",
+        F.lead("offset").over(in_block).alias("_next"),
+        F.lag("offset").over(in_block).isNull().alias("_first"),
     )
-    inner_w = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
-    inner = (
-        offsets.withColumn("_next", F.lead("offset").over(inner_w))
-        .where(F.col("_next") - F.col("offset") > 1)
-        .select("topic", "partition", (F.col("offset") + 1).alias("gap_start"), (F.col("_next") - 1).alias("gap_end"))
+    last = F.col("_next").isNull()
+    marks = marked.where((F.col("_next") - F.col("offset") > 1) | last | F.col("_first"))
+    across = Window.partitionBy("topic", "partition").orderBy("offset", last)
+    marks = marks.withColumn("_next_mark", F.lead("offset").over(across))
+    gap_end = (
+        F.when(F.col("_next") - F.col("offset") > 1, F.col("_next") - 1)
+        .when(last & (F.col("_next_mark") - F.col("offset") > 1), F.col("_next_mark") - 1)
     )
-    blocks = offsets.groupBy("topic", "partition", "_block").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+    return (
+        marks.withColumn("gap_end", gap_end)
+        .where(F.col("gap_end").isNotNull())
+        .select(
+            "topic",
+            "partition",
+            (F.col("offset") + 1).alias("gap_start"),
+            "gap_end",
+            (F.col("gap_end") - F.col("offset")).alias("missing"),
+        )
     )
-    outer_w = Window.partitionBy("topic", "partition").orderBy("_block")
-    outer = (
-        blocks.withColumn("_next_lo", F.lead("_lo").over(outer_w))
-        .where(F.col("_next_lo") - F.col("_hi") > 1)
-        .select("topic", "partition", (F.col("_hi") + 1).alias("gap_start"), (F.col("_next_lo") - 1).alias("gap_end"))
-    )
-    return inner.unionByName(outer).withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
 def ingest_volume(raw: DataFrame) -> DataFrame:

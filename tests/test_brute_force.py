@@ -108,3 +108,20 @@ def test_operation_state_is_highest_id_version(spark):
     for op, i in versions:
         expected[op] = max(expected.get(op, i), i)
     assert got == expected
+
+
+def test_offset_gaps_with_small_blocks(spark):
+    """Tiny blocks force gaps across block edges and blocks without rows."""
+    raw = Tables(spark, data_root("odd")).raw_log
+    stored = defaultdict(set)
+    for r in raw.select("topic", "partition", "offset").collect():
+        stored[(r.topic, r.partition)].add(r.offset)
+    expected = set()
+    for (topic, part), offs in stored.items():
+        ordered = sorted(offs)
+        for a, b in zip(ordered, ordered[1:]):
+            if b - a > 1:
+                expected.add((topic, part, a + 1, b - 1, b - a - 1))
+    for block in (1, 2, 3, 7, 1 << 20):
+        got = {tuple(r) for r in rawlog.offset_gaps(raw, block=block).collect()}
+        assert got == expected, block
