@@ -84,3 +84,15 @@ def strict_t_timestamp(text: Column) -> Column:
 def lenient_timestamp(text: Column) -> Column:
     """Timestamp from date-and-time text, 'T' or space, optional fraction."""
     return F.when(text.rlike(LENIENT_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def day_range(ts: Column, start=None, end=None) -> Column:
+    """``ts`` falls on a calendar day in ``[start, end]`` (either bound may be
+    None). Written as a timestamp range so the bounds reach the Parquet scan.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (ts >= F.lit(str(start)).cast("date").cast("timestamp_ntz"))
+    if end is not None:
+        cond = cond & (ts < F.date_add(F.lit(str(end)).cast("date"), 1).cast("timestamp_ntz"))
+    return cond

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.functions.values import json_kind, json_text, to_whole_number
+from fxledger.functions.values import day_range, json_kind, json_text, to_whole_number
 from fxledger.operators.joins import bounded_broadcast
 
 TRANSACTION_WORKFLOW = "transaction_raw_to_stg_loader"
@@ -42,21 +42,30 @@ def day_key(workflow: str, arrival: Column) -> Column:
     return F.concat(F.lit(workflow + ":"), F.date_format(arrival, "yyyy-MM-dd"))
 
 
-def incremental_slice(raw: DataFrame, cursors: DataFrame, object_type: str) -> DataFrame:
-    """Raw messages of exactly ``object_type`` after their arrival day's cursor.
-
-    NULL, unknown and lower-case types are never taken. The cursor table is
+def incremental_slice(
+    raw: DataFrame,
+    cursors: DataFrame,
+    object_type: str,
+    start=None,
+    end=None,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Raw messages of exactly ``object_type`` after their arrival day's cursor,
+    optionally only for arrival days ``start..end``.
+
+    NULL, unknown and lower-case types are never taken. ``inclusive=True``
+    also takes the cursor's own id again (``>=``), which restages a day's
+    last row; the default ``>`` takes each row once. The cursor table is
     small (workflows x days) and is broadcast after a size check.
     """
     workflow = WORKFLOWS[object_type]
     c = bounded_broadcast(read_cursor(cursors))
-    rows = raw.where(F.col("object_type") == object_type).withColumn(
-        "_key", day_key(workflow, F.to_date("msg_dttm"))
-    )
+    rows = raw.where((F.col("object_type") == object_type) & day_range(F.col("msg_dttm"), start, end))
+    rows = rows.withColumn("_key", day_key(workflow, F.to_date("msg_dttm")))
     joined = rows.join(c, rows["_key"] == c["workflow_key"], "left")
-    return joined.where(F.col("id") > F.coalesce(F.col("last_loaded_id"), F.lit(-1))).select(
-        "id", "msg_value", "msg_dttm"
-    )
+    cursor = F.coalesce(F.col("last_loaded_id"), F.lit(-1))
+    after = F.col("id") >= cursor if inclusive else F.col("id") > cursor
+    return joined.where(after).select("id", "msg_value", "msg_dttm")
 
 
 def ordered_slice(raw: DataFrame, cursors: DataFrame, object_type: str = "CURRENCY") -> DataFrame:
@@ -64,12 +73,13 @@ def ordered_slice(raw: DataFrame, cursors: DataFrame, object_type: str = "CURREN
     return incremental_slice(raw, cursors, object_type).orderBy("id")
 
 
-def cursor_advances(raw: DataFrame, cursors: DataFrame) -> DataFrame:
-    """New cursor rows: for each workflow and arrival day with candidates, the
-    highest candidate id. One aggregate over the raw log for both types."""
+def cursor_advances(raw: DataFrame, cursors: DataFrame, start=None, end=None) -> DataFrame:
+    """New cursor rows: for each workflow and arrival day (optionally within
+    ``start..end``) with candidates, the highest candidate id. One aggregate
+    over the raw log for both types."""
     c = bounded_broadcast(read_cursor(cursors))
     highest = (
-        raw.where(F.col("object_type").isin(*WORKFLOWS))
+        raw.where(F.col("object_type").isin(*WORKFLOWS) & day_range(F.col("msg_dttm"), start, end))
         .groupBy("object_type", F.to_date("msg_dttm").alias("_day"))
         .agg(F.max("id").alias("_max"))
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fxledger import BASE_CURRENCY, DONE_STATUS, SYSTEM_ACCOUNT
 from fxledger.functions.money import round_money
+from fxledger.functions.values import day_range
 from fxledger.operators.joins import bounded_broadcast
 from fxledger.sources.tables import MART_COLUMNS, TXN_COLUMNS
 
@@ -30,16 +31,20 @@ RATE_TYPE = "decimal(14,13)"
 
 def eligible_transactions(
     txn: DataFrame,
+    start=None,
+    end=None,
     status: str = DONE_STATUS,
     system_account: int = SYSTEM_ACCOUNT,
 ) -> DataFrame:
     """Staged rows that can count: done, not from the system account, with a
-    business time. Adds ``day``, the business date. Repeats are kept."""
+    business time, optionally on business days ``start..end``. Adds ``day``,
+    the business date. Repeats are kept."""
     return (
         txn.where(
             (F.col("status") == status)
             & (F.col("account_number_from") != system_account)
             & F.col("transaction_dt").isNotNull()
+            & day_range(F.col("transaction_dt"), start, end)
         )
         .select(*TXN_COLUMNS, F.to_date("transaction_dt").alias("day"))
     )
@@ -94,9 +99,13 @@ def attach_rate(latest: DataFrame, day_rates: DataFrame, base: int = BASE_CURREN
     )
 
 
-def converted_rows(txn: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
+def converted_rows(
+    txn: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY, start=None, end=None
+) -> DataFrame:
     """Current versions with their rate and base amount; all staged columns kept."""
-    return attach_rate(latest_operation(eligible_transactions(txn)), daily_rates(rates, base), base)
+    return attach_rate(
+        latest_operation(eligible_transactions(txn, start, end)), daily_rates(rates, base), base
+    )
 
 
 CONVERTED_COLUMNS = [
@@ -131,9 +140,13 @@ def aggregate_metrics(converted: DataFrame) -> DataFrame:
     )
 
 
-def global_metrics(txn: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
-    """The daily mart: computes the rows and writes nothing."""
-    return aggregate_metrics(converted_rows(txn, rates, base)).select(*MART_COLUMNS)
+def global_metrics(
+    txn: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY, start=None, end=None
+) -> DataFrame:
+    """The daily mart, optionally for business days ``start..end``: computes
+    the rows and writes nothing. Days are independent, so a range gives the
+    same rows as the full mart restricted to it."""
+    return aggregate_metrics(converted_rows(txn, rates, base, start, end)).select(*MART_COLUMNS)
 
 
 def rate_coverage(txn: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:

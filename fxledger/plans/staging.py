@@ -42,10 +42,10 @@ class StageResult:
     rejected: DataFrame
 
 
-def _stage(store: LedgerStore, object_type: str) -> StageResult:
+def _stage(store: LedgerStore, object_type: str, start=None, end=None) -> StageResult:
     raw = store.read("raw_log")
     cursors = store.read_cursors()
-    sliced = cur.incremental_slice(raw, cursors, object_type).withColumn(
+    sliced = cur.incremental_slice(raw, cursors, object_type, start, end).withColumn(
         "object_type", F.lit(object_type)
     )
     if object_type == messages.TRANSACTION:
@@ -58,19 +58,21 @@ def _stage(store: LedgerStore, object_type: str) -> StageResult:
     rejected = rejected.join(store.read("quarantine").select("id"), "id", "left_anti").checkpoint()
     store.append(table, new)
     store.append("quarantine", rejected)
-    advances = cur.cursor_advances(raw.where(F.col("object_type") == object_type), cursors)
+    advances = cur.cursor_advances(raw.where(F.col("object_type") == object_type), cursors, start, end)
     store.write_cursors(cur.upsert_cursors(cursors, advances))
     return StageResult(new, rejected)
 
 
-def stage_transactions_into(store: LedgerStore) -> StageResult:
-    """Stage new transaction messages of every arrival day after its cursor."""
-    return _stage(store, messages.TRANSACTION)
+def stage_transactions_into(store: LedgerStore, start=None, end=None) -> StageResult:
+    """Stage new transaction messages of each arrival day (all, or
+    ``start..end``) after that day's cursor."""
+    return _stage(store, messages.TRANSACTION, start, end)
 
 
-def stage_rates_into(store: LedgerStore) -> StageResult:
-    """Stage new exchange-rate messages of every arrival day after its cursor."""
-    return _stage(store, messages.CURRENCY)
+def stage_rates_into(store: LedgerStore, start=None, end=None) -> StageResult:
+    """Stage new exchange-rate messages of each arrival day (all, or
+    ``start..end``) after that day's cursor."""
+    return _stage(store, messages.CURRENCY, start, end)
 
 
 @dataclass
@@ -79,13 +81,14 @@ class PublishResult:
     refused: DataFrame
 
 
-def load_metrics_into(store: LedgerStore) -> PublishResult:
-    """Insert computed mart rows for keys not stored yet, refusing days with a
-    missing or conflicting rate. Appends in one write; reports refused days."""
+def load_metrics_into(store: LedgerStore, start=None, end=None) -> PublishResult:
+    """Insert computed mart rows of business days (all, or ``start..end``)
+    for keys not stored yet, refusing days with a missing or conflicting
+    rate. Appends in one write; reports refused days."""
     txn, rates, stored = store.read("pay_txn"), store.read("pay_rate"), store.read("mart")
     # The computed mart is small (days x currencies): materialize it once and
     # derive the rate check from it instead of reading the transactions again.
-    metrics = mart.global_metrics(txn, rates).checkpoint()
+    metrics = mart.global_metrics(txn, rates, start=start, end=end).checkpoint()
     coverage = mart.coverage_from_metrics(metrics, rates).checkpoint()
     candidates = mart.new_metric_rows(metrics, stored)
     inserted = publish.publishable_rows(candidates, coverage).checkpoint()
@@ -114,12 +117,13 @@ def rebuild_metrics_into(store: LedgerStore) -> DataFrame:
     return store.read("mart")
 
 
-def backfill_into(store: LedgerStore) -> PublishResult:
-    """Stage every arrival day of both message types, then publish every
-    business day: one pass per stage, staging before publishing."""
-    stage_transactions_into(store)
-    stage_rates_into(store)
-    return load_metrics_into(store)
+def backfill_into(store: LedgerStore, arrival=(None, None), business=(None, None)) -> PublishResult:
+    """Stage the arrival days ``arrival`` (default all) of both message types,
+    then publish the business days ``business`` (default all): one pass per
+    stage, staging before publishing."""
+    stage_transactions_into(store, *arrival)
+    stage_rates_into(store, *arrival)
+    return load_metrics_into(store, *business)
 
 
 STAGING_TABLES = ["raw_log", "load_cursors", "pay_txn", "pay_rate"]

@@ -120,3 +120,27 @@ def test_rates_load_on_a_day_without_transactions(spark):
     store.append("raw_log", spark.createDataFrame([(1, "fx", "CURRENCY", msg, "transactions", 0, 1, TS)], RAW_SCHEMA))
     assert staging.stage_transactions_into(store).staged.count() == 0
     assert staging.stage_rates_into(store).staged.count() == 1
+
+
+def test_inclusive_slice_takes_the_cursor_row_again(spark):
+    raw = raw_positions(spark, [("t", 0, i) for i in range(5)])
+    c = spark.createDataFrame([("transaction_raw_to_stg_loader:2022-11-01", json.dumps({"last_loaded_id": 3}))], CURSOR_SCHEMA)
+    got = cursors.incremental_slice(raw, c, "TRANSACTION", inclusive=True)
+    assert sorted(r.id for r in got.collect()) == [3, 4, 5]
+
+
+def test_backfill_equals_days_one_by_one(spark):
+
+    root = data_root("sf0.001")
+    whole = LedgerStore(spark, fresh_folder(spark, "test-backfill")).based_on(root, staging.STAGING_TABLES + ["mart_published"])
+    staging.backfill_into(whole)
+    daily = LedgerStore(spark, fresh_folder(spark, "test-daily")).based_on(root, staging.STAGING_TABLES + ["mart_published"])
+    days = sorted({r.d for r in Tables(spark, root).raw_log.select(F.to_date("msg_dttm").alias("d")).distinct().collect()})
+    for d in days:
+        staging.stage_transactions_into(daily, d, d)
+        staging.stage_rates_into(daily, d, d)
+    business = sorted({r.d for r in daily.read("pay_txn").select(F.to_date("transaction_dt").alias("d")).distinct().collect() if r.d})
+    for d in business:
+        staging.load_metrics_into(daily, d, d)
+    assert sorted(map(tuple, whole.read("mart").collect())) == sorted(map(tuple, daily.read("mart").collect()))
+    assert sorted(map(tuple, whole.read("pay_txn").collect())) == sorted(map(tuple, daily.read("pay_txn").collect()))

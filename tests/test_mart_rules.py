@@ -118,3 +118,18 @@ def test_coverage_from_mart_equals_coverage(spark):
         direct = sorted(map(tuple, mart.rate_coverage(t.pay_txn, t.pay_rate).collect()))
         derived = mart.coverage_from_metrics(mart.global_metrics(t.pay_txn, t.pay_rate), t.pay_rate)
         assert sorted(map(tuple, derived.collect())) == direct and direct
+
+
+def test_day_range_equals_full_mart_restricted_and_reaches_the_scan(spark):
+    from conftest import data_root
+    from fxledger.sources.tables import Tables
+
+    t = Tables(spark, data_root("sf0.01"))
+    full = mart.global_metrics(t.pay_txn, t.pay_rate)
+    part = mart.global_metrics(t.pay_txn, t.pay_rate, start="2022-10-05", end="2022-10-09")
+    want = sorted(map(tuple, full.where("date_update between '2022-10-05' and '2022-10-09'").collect()))
+    assert sorted(map(tuple, part.collect())) == want and want
+    jvm = spark.sparkContext._jvm
+    plan = jvm.PythonSQLUtils.explainString(part._jdf.queryExecution(), "formatted")
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "transaction_dt" in line]
+    assert pushed and "GreaterThanOrEqual(transaction_dt" in pushed[0] and "LessThan(transaction_dt" in pushed[0]
