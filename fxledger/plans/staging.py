@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fxledger.operators import cursors as cur
 from fxledger.operators import mart, messages, publish
 from fxledger.session import fresh_folder
+from fxledger.sources.layout import clustered
 from fxledger.sources.store import LedgerStore
 from fxledger.sources.tables import MART_COLUMNS, RATE_COLUMNS, TXN_COLUMNS
 
@@ -93,7 +94,7 @@ def load_metrics_into(store: LedgerStore, start=None, end=None) -> PublishResult
     candidates = mart.new_metric_rows(metrics, stored)
     inserted = publish.publishable_rows(candidates, coverage).checkpoint()
     refused = publish.refused_days(candidates, coverage).checkpoint()
-    store.append("mart", inserted.select(*MART_COLUMNS), ["date_update"])
+    store.append("mart", inserted.select(*MART_COLUMNS), ["date_update"], ["currency_from"])
     store.append("reports/refused_days", refused)
     return PublishResult(inserted, refused)
 
@@ -112,7 +113,7 @@ def rebuild_metrics_into(store: LedgerStore) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("currency_from", "problem", "rates"))).alias("offending_keys"))
         .checkpoint()
     )
-    store.overwrite_partitions("mart", fresh, ["date_update"])
+    store.overwrite_partitions("mart", clustered(fresh, "date_update", ["currency_from"]), ["date_update"])
     store.append("reports/kept_days", kept)
     return store.read("mart")
 

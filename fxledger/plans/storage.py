@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fxledger.operators import messages
 from fxledger.session import fresh_folder
 from fxledger.sources import csvfiles
+from fxledger.sources.layout import write_clustered
 from fxledger.sources.tables import TXN_COLUMNS, Tables
 
 STATE_COLUMNS = [
@@ -19,19 +20,12 @@ STATE_COLUMNS = [
 
 def write_partitioned(txn: DataFrame, path: str) -> None:
     """Store staged transactions partitioned by business date and clustered
-    by (object_id, sent_dttm) inside each date.
-
-    Range partitioning on (business_date, object_id) splits a large day over
-    several tasks and keeps each task to few day folders, limiting small
-    files; NULL business dates land in their own partition.
-    """
-    (
-        txn.withColumn("business_date", F.to_date("transaction_dt"))
-        .repartitionByRange("business_date", "object_id")
-        .sortWithinPartitions("business_date", "object_id", "sent_dttm")
-        .write.mode("overwrite")
-        .partitionBy("business_date")
-        .parquet(path)
+    by (object_id, sent_dttm) inside each date."""
+    write_clustered(
+        txn.withColumn("business_date", F.to_date("transaction_dt")),
+        path,
+        "business_date",
+        ["object_id", "sent_dttm"],
     )
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pyspark.sql import types as T
 
+from fxledger.sources.layout import clustered
 from fxledger.sources.tables import SCHEMAS, read_table
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -101,7 +102,13 @@ class LedgerStore:
         base = self._base_rows(name)
         return own if base is None else base.unionByName(own)
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+    def append(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
+    ) -> None:
+        """Append ``df``; with ``cluster_by`` rows are clustered by key inside
+        each partition."""
+        if partition_by and cluster_by:
+            df = clustered(df, partition_by[0], cluster_by)
         writer = df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -163,7 +170,7 @@ class LedgerStore:
             if name == "load_cursors":
                 self.write_cursors(df)
             elif name == "mart_published":
-                self.append("mart", df, ["date_update"])
+                self.append("mart", df, ["date_update"], ["currency_from"])
             else:
                 self.append(name, df)
         return self
