@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxledger.operators.joins import bounded_broadcast
 from fxledger.sources.tables import TXN_COLUMNS
 
 HEADER = ",".join(TXN_COLUMNS)
@@ -89,16 +90,26 @@ def export_csv(txn: DataFrame, path: str, max_lines_per_file: int = MAX_LINES_PE
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the files under ``path`` as (file_name, line_no, line).
 
-    Files written by ``export_csv`` are bounded in size, so numbering lines
-    within a file is one bounded window per file.
+    A large file is read as several splits in parallel, so no task sees a
+    whole file. Each split's lines are contiguous in its task and numbered
+    there; a small table with one row per split (its line count, cumulated
+    over the earlier splits of the same file) supplies the offset. That
+    table is materialized once and broadcast behind a row-count check.
     """
     df = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return df.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    splits = df.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    ).checkpoint()
+    numbered = df.join(bounded_broadcast(offsets), ["file_name", "_block"])
+    line_no = F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def _unquote(field: Column) -> Column:

@@ -1,5 +1,7 @@
 """Bulk files, table layout and keyed state."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -69,3 +71,27 @@ def test_operation_state_merge_is_idempotent(spark):
     twice = storage.merge_operation_state(once, t.pay_txn)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.count() == t.pay_txn.select("operation_id").distinct().count()
+
+
+def test_line_numbers_across_splits(spark):
+    # Made-up files: one large enough to be read as many splits, with empty
+    # lines, a repeated line and long lines; one small file beside it.
+    folder = fresh_folder(spark, "test-line-numbers")
+    os.makedirs(folder)
+    big = [f"{i},{'x' * (i % 50)}" if i % 7 else "" for i in range(1, 3001)]
+    big[100] = big[101] = "same text"
+    with open(os.path.join(folder, "big.csv"), "w") as f:
+        f.write("\n".join(big) + "\n")
+    with open(os.path.join(folder, "small.csv"), "w") as f:
+        f.write("a\nb\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = csvfiles.read_lines(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = [("big.csv", i + 1, text) for i, text in enumerate(big)]
+    expected += [("small.csv", 1, "a"), ("small.csv", 2, "b")]
+    assert got == sorted(expected)
