@@ -49,12 +49,16 @@ def _stage(store: LedgerStore, object_type: str, start=None, end=None) -> StageR
     sliced = cur.incremental_slice(raw, cursors, object_type, start, end).withColumn(
         "object_type", F.lit(object_type)
     )
-    if object_type == messages.TRANSACTION:
-        parsed, rejected = messages.split_transactions(sliced)
-        table, columns = "pay_txn", TXN_COLUMNS
-    else:
-        parsed, rejected = messages.split_rates(sliced)
-        table, columns = "pay_rate", RATE_COLUMNS
+    table, columns = ("pay_txn", TXN_COLUMNS) if object_type == messages.TRANSACTION else ("pay_rate", RATE_COLUMNS)
+    # Parse the slice once: the staged rows, the quarantine and the id bound
+    # all read this materialized result. Message text is kept only on rows
+    # bound for the quarantine.
+    checked = messages.parse_checked(sliced, object_type)
+    checked = checked.withColumn(
+        "msg_value", F.when(F.col("_reason").isNotNull(), F.col("msg_value"))
+    ).checkpoint()
+    parsed = checked.where(F.col("_reason").isNull()).select(*columns)
+    rejected = messages.rejects(checked)
     new = not_staged(parsed, store.read(table)).select(*columns).checkpoint()
     rejected = rejected.join(store.read("quarantine").select("id"), "id", "left_anti").checkpoint()
     store.append(table, new)
