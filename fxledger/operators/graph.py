@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.operators.components import connected_components
 from fxledger.operators.joins import hot_keys, salt_big_side, salt_small_side
-from fxledger.session import checkpoint_root
+from fxledger.session import cut_lineage
 
 CHECKPOINT_EVERY = 4
 HUB_EDGES = 100_000
@@ -20,60 +21,15 @@ HUB_EDGES = 100_000
 over salt buckets in every round's join instead of meeting in one task."""
 
 
-def _ensure_checkpoints(df: DataFrame) -> None:
-    root = checkpoint_root(df.sparkSession)
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-
-
-def transfer_components(eligible: DataFrame, max_rounds: int = 200, hub_edges: int = HUB_EDGES) -> DataFrame:
+def transfer_components(eligible: DataFrame) -> DataFrame:
     """Connected components of the undirected transfer graph.
 
-    Label propagation with shortcutting: every account takes the smallest
-    label among itself and its neighbours, then jumps to its label's label.
-    The component id is the smallest account in the component. Hub accounts
-    are salted in the edge join (see ``HUB_EDGES``).
+    The component id is the smallest account in the component; ``size`` is its
+    number of accounts.
     """
-    _ensure_checkpoints(eligible)
-    pairs = eligible.select(
-        F.col("account_number_from").alias("a"), F.col("account_number_to").alias("b")
-    )
-    edges = (
-        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
-    )
-    hubs = hot_keys(edges, "a", hub_edges)
-    edges = salt_big_side(edges, "a", hubs, "b").checkpoint()
-    hubs = hubs.withColumnRenamed("a", "v")
-    vertices = pairs.select(F.col("a").alias("v")).unionByName(pairs.select(F.col("b").alias("v"))).distinct()
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for round_no in range(max_rounds):
-        salted = salt_small_side(labels, "v", hubs)
-        offered = edges.join(
-            salted, (edges["a"] == salted["v"]) & (edges["_salt"] == salted["_salt"])
-        ).select(F.col("b").alias("v"), F.col("label"))
-        best = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("v").alias("_p"), F.col("label").alias("_pl"))
-        jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "v")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("account"), F.col("label").alias("component"), "size"
-    )
+    groups = cut_lineage(connected_components(eligible, "account_number_from", "account_number_to"))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return groups.join(sizes, "component").select(F.col("vertex").alias("account"), "component", "size")
 
 
 def account_rank(
@@ -90,7 +46,6 @@ def account_rank(
     over all accounts, so ranks always sum to 1. Hub senders are salted in
     the edge join (see ``HUB_EDGES``).
     """
-    _ensure_checkpoints(latest)
     edges = (
         latest.groupBy(F.col("account_number_from").alias("src"), F.col("account_number_to").alias("dst"))
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
