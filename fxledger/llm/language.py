@@ -121,7 +121,7 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageFilter
                     yield pa.RecordBatch.from_pydict({"lang": [language] * len(gram), "gram": gram.view(np.int64), "n": n})
 
     rows = labelled.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = bounded_sample(rows, "lang", sample_rows).select("text", "lang").mapInArrow(counted, "lang string, gram long, n long")
+    counts = bounded_sample(rows, sample_rows, "lang").select("text", "lang").mapInArrow(counted, "lang string, gram long, n long")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (
         counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

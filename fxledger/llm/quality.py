@@ -23,8 +23,8 @@ PIECE = 1_024
 """Bytes compressed at a time. Each piece starts from the dictionary alone, so
 the end of a long text counts as much as its start."""
 DICTIONARY_BYTES = 32_768
-SAMPLE_ROWS = 2_000
-"""Labelled documents per label that the classifier is built from."""
+SAMPLE_ROWS = 5_000
+"""Labelled documents that the classifier is built from."""
 MOST_PIECES = 6_000
 """Pieces per label that a dictionary is trained on."""
 
@@ -44,6 +44,8 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    if not dictionary:
+        return zstandard.ZstdCompressor(level=1)
     data = zstandard.ZstdCompressionDict(dictionary)
     data.precompute_compress(level=1)
     return zstandard.ZstdCompressor(dict_data=data, write_content_size=False, write_checksum=False, write_dict_id=False)
@@ -61,15 +63,21 @@ class SizeDifference:
         return saved / max(1, sum(map(len, pieces)))
 
 
+def _stretched(differences: np.ndarray) -> np.ndarray:
+    """Small differences spread out: text that mostly repeats itself hardly
+    needs a dictionary, so its kind shows in a few bytes."""
+    return np.arcsinh(differences * 500)
+
+
 def _calibrate(differences: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve, by Newton's method."""
-    x = np.stack([differences * 100, np.ones(len(differences))], axis=1)
+    x = np.stack([_stretched(differences), np.ones(len(differences))], axis=1)
     w, ridge = np.zeros(2), np.diag([1e-2, 1e-6])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (labels - p) - ridge @ w)
         w += np.clip(step, -5, 5)
-    return w[0] * 100, w[1]
+    return float(w[0]), float(w[1])
 
 
 @dataclass
@@ -97,10 +105,10 @@ class QualityModel:
 
 
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on ``labelled`` rows (doc_id, text, label 0 or 1), about
-    ``sample_rows`` of each label. Without both labels, all texts score alike."""
+    """Fit on about ``sample_rows`` of the ``labelled`` rows (doc_id, text,
+    label 0 or 1). Without both labels, all texts score alike."""
     rows = labelled.where(F.col("text").isNotNull() & F.col("label").isin(0, 1)).select("doc_id", "text", "label")
-    sample = sorted((r.text, r.label) for r in bounded_sample(rows, "label", sample_rows).collect())
+    sample = sorted((r.text, r.label) for r in bounded_sample(rows, sample_rows).collect())
     return QualityModel.fit([t for t, _ in sample], [k for _, k in sample])
 
 
@@ -113,6 +121,6 @@ def score(text: Column, model: QualityModel) -> Column:
         measure = SizeDifference(model.good, model.bad)
         for texts in batches:
             differences = np.fromiter((measure(t.as_py() or "") for t in texts), float, len(texts))
-            yield pa.array(1 / (1 + np.exp(-np.clip(model.slope * differences + model.offset, -30, 30))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(model.slope * _stretched(differences) + model.offset, -30, 30))))
 
     return run(text)

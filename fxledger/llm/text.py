@@ -24,15 +24,15 @@ def fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
-def bounded_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """About ``most`` rows of each label, or all where there are fewer.
+def bounded_sample(rows: DataFrame, most: int, label: str | None = None) -> DataFrame:
+    """About ``most`` rows, or about ``most`` of each label; all where there
+    are fewer.
 
-    Rows are picked by a hash of their id, so a rerun picks the same ones. The
+    Rows are picked by a hash of their id, so a rerun picks the same ones. A
     label has few values; one count for each comes to the driver.
     """
-    sizes = rows.groupBy(label).count().collect()
     share = F.lit(0.0)
-    for value, size in sizes:
-        share = F.when(F.col(label) == F.lit(value), most / size).otherwise(share)
+    for *value, size in (rows.groupBy(label) if label else rows.groupBy()).count().collect():
+        share = F.when(F.col(label) == F.lit(*value), most / size).otherwise(share) if label else F.lit(most / max(size, 1))
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(1 << 30)) / float(1 << 30)
     return rows.where(draw < share)

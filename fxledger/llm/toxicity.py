@@ -138,7 +138,7 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on ``labelled`` rows (doc_id, text, label 0 or 1), about
     ``sample_rows`` of each label. Without both labels, all texts score alike."""
     rows = labelled.where(F.col("text").isNotNull() & F.col("label").isin(0, 1)).select("doc_id", "text", "label")
-    sample = sorted((r.text, r.label) for r in bounded_sample(rows, "label", sample_rows).collect())
+    sample = sorted((r.text, r.label) for r in bounded_sample(rows, sample_rows, "label").collect())
     return ToxicityModel.fit([t for t, _ in sample], [k for _, k in sample])
 
 
