@@ -5,8 +5,8 @@ by document and position within it, so each task streams over its lines and
 sees where a line occurs first. What comes back is a bitmap per document of
 the lines to keep, and only then are texts touched.
 
-A line that very many documents share would fill one task. The most frequent
-lines are found first with a sketch and judged from combined counts instead.
+A line that very many documents share would fill one task. Lines so frequent
+are found first and judged from combined counts instead.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from fxledger.llm.text import SPACES, row_key
 from fxledger.session import cut_lineage
 
-FREQUENT_LINES = 1_000
-"""Lines judged from counts: this many at most, so they fit any broadcast."""
-SKETCH_ITEMS = 50_000
 WORD_BITS = 64
 KEY = ["_id", "_text"]
 LINE = ["h1", "h2"]
@@ -43,10 +40,17 @@ def _line_hashes(docs: DataFrame, least_chars: int) -> DataFrame:
     return key.select(*KEY, "doc_id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
+def _frequent(lines: DataFrame) -> DataFrame:
+    """Lines that alone would make a task larger than the average one. There
+    are no more of them than tasks, so they fit a broadcast."""
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(2, -(-lines.count() // tasks))
+    return lines.groupBy("h1").count().where(F.col("count") >= most).select("h1")
+
+
 def _repeats_of_frequent(lines: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
-    """Lines to drop among the most frequent ones, and the remaining lines."""
-    top = lines.agg(F.expr(f"approx_top_k(h1, {FREQUENT_LINES}, {SKETCH_ITEMS})").alias("top"))
-    frequent = F.broadcast(cut_lineage(top.select(F.explode("top.item").alias("h1"))))
+    """Lines to drop among the frequent ones, and the remaining lines."""
+    frequent = F.broadcast(cut_lineage(_frequent(lines)))
     spread = lines.join(frequent, "h1", "left_semi").groupBy(LINE).agg(F.max("doc_id").alias("keeper"), F.countDistinct("doc_id").alias("docs"))
     shared = F.broadcast(spread.where(F.col("docs") >= least_docs))
     return lines.join(shared, LINE).where("doc_id != keeper").select(*KEY, "pos"), lines.join(frequent, "h1", "left_anti")
