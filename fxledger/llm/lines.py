@@ -70,7 +70,9 @@ def shared_line_bitmaps(docs: DataFrame, least_docs: int = 3, least_chars: int =
     lines = cut_lineage(_line_hashes(docs, least_chars))
     repeats, rest = _repeats_of_frequent(lines, least_docs)
     last_first = Window.partitionBy(LINE).orderBy(F.desc("doc_id"), "pos")
-    seen = rest.repartitionByRange(*LINE).withColumn("nth_doc", F.dense_rank().over(last_first))
+    seen = rest.repartitionByRange(*LINE).withColumn("first", ~F.col("doc_id").eqNullSafe(F.lag("doc_id").over(last_first)))
+    so_far = last_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = seen.withColumn("nth_doc", F.sum(F.col("first").cast("int")).over(so_far))
     seen = seen.withColumn("docs", F.max("nth_doc").over(Window.partitionBy(LINE)))
     dropped = repeats.union(seen.where((F.col("nth_doc") > 1) & (F.col("docs") >= least_docs)).select(*KEY, "pos"))
     bit = F.expr(f"shiftleft(1L, pos % {WORD_BITS})")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,34 +44,43 @@ def water_fill(sources: DataFrame, budget: float, most_epochs: float) -> DataFra
     return sources.withColumn("target", F.least("most", F.col("weight") * F.lit(level))).drop("most")
 
 
+@F.arrow_udf("array<boolean>")
+def _fill(sizes: pa.Array, parts: pa.Array) -> pa.Array:
+    """For each bin of a source, whether it is among those taken to reach ``part``.
+
+    Bins are taken in order wherever they still fit. The smallest one left is
+    added if that comes closer.
+    """
+    plans = []
+    for bins, part in zip(sizes.to_pylist(), parts.to_pylist()):
+        again, missing = [False] * BINS, part
+        for b in bins:
+            if 0 < b["size"] <= missing:
+                again[b["bin"]] = True
+                missing -= b["size"]
+        size, number = min(((b["size"], b["bin"]) for b in bins if b["size"] and not again[b["bin"]]), default=(0, 0))
+        if size and size - missing < missing:
+            again[number] = True
+        plans.append(again)
+    return pa.array(plans, pa.list_(pa.bool_()))
+
+
 def plan_mix(sizes: DataFrame, weights: DataFrame, share: float, most_epochs: float) -> DataFrame:
-    """How often each source is taken: source, source_size, target, and
-    ``whole`` epochs for all of its documents. Documents in the first ``bins``
-    bins and in bin ``extra`` are taken once more.
+    """How often each source is taken: source, source_size, target, ``whole``
+    epochs for all of its documents, and ``again``, which says for each bin
+    whether its documents are taken once more.
 
-    ``sizes`` has source, size and bin; ``weights`` has source and weight. The
-    first bins stay just below the part of an epoch that the target leaves.
-    The extra bin is the one that comes closest to what is then missing.
+    ``sizes`` has source, size and bin; ``weights`` has source and weight.
     """
-    binned = cut_lineage(sizes.groupBy("source", "bin").agg(F.sum("size").alias("size")))
-    totals = binned.groupBy("source").agg(F.sum("size").alias("source_size"))
+    binned = sizes.groupBy("source", "bin").agg(F.sum("size").alias("size"))
+    sources = cut_lineage(binned.groupBy("source").agg(F.sum("size").alias("source_size"), F.array_sort(F.collect_list(F.struct("bin", "size"))).alias("sizes")))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
     weights = weights.withColumnRenamed("source", "_source")
-    weighted = cut_lineage(totals.join(weights, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
-    total = weighted.agg(F.sum("source_size")).first()[0] or 0
+    weighted = sources.join(weights, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = water_fill(weighted, share * total, most_epochs).withColumn("whole", F.floor(epochs))
-    plan = plan.withColumn("part", F.col("target") - F.col("whole") * F.col("source_size"))
-
-    one_source = Window.partitionBy("source")
-    running = binned.withColumn("upto", F.sum("size").over(one_source.orderBy("bin"))).withColumnRenamed("source", "_source")
-    bins = plan.join(running, F.col("source").eqNullSafe(F.col("_source"))).withColumn("fits", F.col("upto") <= F.col("part"))
-    missing = F.col("part") - F.coalesce(F.max(F.when(F.col("fits"), F.col("upto"))).over(one_source), F.lit(0))
-    bins = bins.withColumn("missing", missing).withColumn("off", F.abs(F.col("size") - F.col("missing")))
-    closer = ~F.col("fits") & (F.col("off") < F.col("missing"))
-    return bins.groupBy("source", "source_size", "target", "whole").agg(
-        F.coalesce(F.max(F.when(F.col("fits"), F.col("bin") + 1)), F.lit(0)).alias("bins"),
-        F.coalesce(F.min(F.when(closer, F.struct("off", "bin")))["bin"], F.lit(-1)).alias("extra"),
-    )
+    part = F.col("target") - F.col("whole") * F.col("source_size")
+    return plan.select("source", "source_size", "target", "whole", _fill(F.col("sizes"), part.cast("double")).alias("again"))
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5, most_epochs: float = 2.0, seed: int = 0) -> DataFrame:
@@ -89,7 +99,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5, m
         weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (3.0, 1.0, 2.0))), (place - 1) % 3 + 1).alias("weight"))
     plan = cut_lineage(plan_mix(sizes, weights, share, most_epochs)).withColumnRenamed("source", "_source")
     rows = docs.select(F.struct("*").alias("row"), word_count("text").alias("size"), draw.alias("bin"))
-    once_more = (F.col("bin") < F.col("bins")) | (F.col("bin") == F.col("extra"))
+    once_more = F.element_at("again", F.col("bin") + 1)
     return rows.join(plan, F.col("row.source").eqNullSafe(F.col("_source"))).select(
         "row", "size", "source_size", "target", (F.col("whole") + once_more.cast("int")).alias("repeats")
     )

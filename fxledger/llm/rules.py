@@ -18,7 +18,8 @@ from fxledger.llm.text import SPACES
 MOST_LOST = 0.5
 """Share of words that a document may lose with its failing lines."""
 SYMBOL_SHARE = 0.2
-"""A line with more punctuation than this, by character, is garbled."""
+"""A line with more punctuation than this, by character and beyond its last
+mark, is garbled."""
 LEAST_SEPARATORS = 3
 """A line with so many menu separators, one for every four words at least, is navigation."""
 
@@ -42,7 +43,7 @@ def line_fails(line: str, words: int) -> bool:
     separators = len(_SEPARATOR.findall(line))
     if separators >= LEAST_SEPARATORS and 4 * separators >= words:
         return True
-    if len(_PUNCTUATION.findall(line)) > SYMBOL_SHARE * len(line):
+    if len(_PUNCTUATION.findall(line)) > 1 + SYMBOL_SHARE * len(line):
         return True
     if words < 5 and not _ENDS.search(line):
         return True
