@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxledger.llm.text import SPACES
 from fxledger.session import cut_lineage
@@ -44,7 +45,7 @@ def water_fill(sources: DataFrame, budget: float, most_epochs: float) -> DataFra
     return sources.withColumn("target", F.least("most", F.col("weight") * F.lit(level))).drop("most")
 
 
-@F.arrow_udf("array<boolean>")
+@F.arrow_udf(T.ArrayType(T.BooleanType()))
 def _fill(sizes: pa.Array, parts: pa.Array) -> pa.Array:
     """For each bin of a source, whether it is among those taken to reach ``part``.
 
