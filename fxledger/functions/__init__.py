@@ -6,7 +6,6 @@ from fxledger.functions.values import (
     json_text,
     lenient_timestamp,
     strict_t_timestamp,
-    to_exact_decimal,
     to_whole_number,
 )
 
@@ -17,6 +16,5 @@ __all__ = [
     "round_money",
     "strict_t_timestamp",
     "sum_money",
-    "to_exact_decimal",
     "to_whole_number",
 ]

@@ -20,9 +20,9 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 # yyyy-MM-ddTHH:mm:ss exactly: the form a transaction's send time must have.
-STRICT_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+STRICT_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 # Date and time with a 'T' or a space, optional seconds and fraction.
-LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 
 def json_kind(v: Column, path: str) -> Column:
@@ -41,15 +41,6 @@ def is_json_string(v: Column, path: str) -> Column:
     return F.coalesce(json_kind(v, path) == F.lit("STRING"), F.lit(False))
 
 
-def is_json_number(v: Column, path: str) -> Column:
-    kind = json_kind(v, path)
-    return F.coalesce(
-        kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-        | kind.startswith("DECIMAL"),
-        F.lit(False),
-    )
-
-
 def whole_from_decimal(d: Column) -> Column:
     """A 64-bit integer from a decimal with no fraction; NULL otherwise."""
     ok = (d == F.floor(d)) & (d >= F.lit(_LONG_MIN)) & (d <= F.lit(_LONG_MAX))
@@ -59,7 +50,13 @@ def whole_from_decimal(d: Column) -> Column:
 def to_whole_number(text: Column) -> Column:
     """A 64-bit integer from numeric text with no fraction (``12``, ``12.0``);
     NULL for anything else."""
-    return whole_from_decimal(text.try_cast("decimal(38,10)"))
+    return whole_from_decimal(decimal_text(text, 10).try_cast("decimal(38,10)"))
+
+
+def decimal_text(text: Column, scale: int) -> Column:
+    """``text`` unless it has a digit other than 0 after ``scale`` decimals,
+    which a cast to that scale would round away."""
+    return F.when(~text.rlike(rf"\.\d{{{scale}}}\d*[1-9]"), text)
 
 
 def exact_decimal_from(d: Column, precision: int, scale: int) -> Column:
@@ -70,12 +67,6 @@ def exact_decimal_from(d: Column, precision: int, scale: int) -> Column:
     return F.when(ok, d.cast(f"decimal({precision},{scale})"))
 
 
-def to_exact_decimal(text: Column, precision: int, scale: int) -> Column:
-    """A decimal(precision, scale) from numeric text only when no digit is
-    lost and it fits; NULL otherwise."""
-    return exact_decimal_from(text.try_cast("decimal(38,18)"), precision, scale)
-
-
 def strict_t_timestamp(text: Column) -> Column:
     """Timestamp from text in exactly the ``yyyy-MM-ddTHH:mm:ss`` form."""
     return F.when(text.rlike(STRICT_T_PATTERN), text.try_cast("timestamp_ntz"))

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.session import cut_lineage
+
 QUANTILE_ACCURACY = 10_000
 """percentile_approx accuracy: rank error at most rows / accuracy."""
 
@@ -41,8 +43,8 @@ def heavy_senders(latest: DataFrame, min_share: float = 0.01) -> DataFrame:
     reduced map-side and the result is exact; only the accounts above the
     threshold (at most ``1 / min_share`` of them) are returned.
     """
-    per_sender = latest.groupBy("account_number_from").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = latest.agg(F.count(F.lit(1))).first()[0]
+    per_sender = cut_lineage(latest.groupBy("account_number_from").agg(F.count(F.lit(1)).alias("est_rows")))
+    total = per_sender.agg(F.coalesce(F.sum("est_rows"), F.lit(0))).first()[0]
     return per_sender.where(F.col("est_rows") >= F.lit(min_share * total))
 
 

@@ -94,4 +94,6 @@ def account_rank(
         ranks = new.drop("_old")
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds; raise max_rounds or tolerance")
     return ranks.select("account", "rank")

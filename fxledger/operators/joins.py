@@ -25,18 +25,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 DEFAULT_SALTS = 32
 
 
-def hot_keys(big: DataFrame, key: str, min_rows: int, max_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def hot_keys(big: DataFrame, key: str, min_rows: int) -> DataFrame:
     """Keys holding at least ``min_rows`` rows of ``big``, one row each,
-    materialized once and marked for broadcast.
-
-    There are at most ``rows(big) / min_rows`` of them; the count is checked
-    against ``max_keys`` before the mark.
+    materialized once. They are broadcast if few, and shuffled otherwise.
     """
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") >= min_rows).select(key, F.lit(True).alias("_hot")).checkpoint()
-    if hot.count() > max_keys:
-        raise ValueError(f"more than {max_keys} keys hold {min_rows} rows or more; raise min_rows")
-    return F.broadcast(hot)
+    return bounded_broadcast(hot)
 
 
 def salt_big_side(big: DataFrame, key: str, hot: DataFrame, spread_by: str, salts: int = DEFAULT_SALTS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.values import (
+    decimal_text,
     is_json_string,
     json_kind,
     json_text,
@@ -20,16 +21,12 @@ from fxledger.functions.values import (
     exact_decimal_from,
     whole_from_decimal,
 )
-from fxledger.sources.tables import RATE_COLUMNS, RAW_COLUMNS, TXN_COLUMNS
+from fxledger.sources.tables import RATE_COLUMNS, TXN_COLUMNS
 
 TRANSACTION = "TRANSACTION"
 CURRENCY = "CURRENCY"
 MAX_ABS_RATE = 10
-
-
-def message_variant(text: Column) -> Column:
-    """The message text parsed as JSON; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+END = "end of message"
 
 
 def with_message(df: DataFrame, text: Column, name: str = "_v") -> DataFrame:
@@ -39,8 +36,16 @@ def with_message(df: DataFrame, text: Column, name: str = "_v") -> DataFrame:
     added or lost). Filters on what is read from the message then stay above
     it and read the parsed value, instead of being pushed beneath the parse
     and parsing the text again for every rule.
+
+    The parser stops after the first value and ignores what follows. So the
+    text is read as the first of two array elements: only if the second is
+    found in its place was the message all there is. Otherwise it is NULL.
     """
-    return df.withColumn(name, F.explode(F.array(message_variant(text))))
+    closed = F.concat(F.lit("["), text, F.lit(f',"{END}"]'))
+    whole = df.withColumn("_whole", F.explode(F.array(F.try_parse_json(closed))))
+    ended = F.try_variant_get("_whole", "$[1]", "string") == END
+    message = F.when(ended, F.try_variant_get("_whole", "$[0]", "variant"))
+    return whole.withColumn(name, F.explode(F.array(message))).drop("_whole")
 
 
 def is_json_object(text: Column, v: Column) -> Column:
@@ -173,7 +178,8 @@ def _staged_checks(
                 rules[t].append((F.col(f"_ok_{col}"), reason))
             elif rule in _NUMERIC_SCALE:
                 scale = _NUMERIC_SCALE[rule]
-                second.append(F.when(_present(k), text).try_cast(f"decimal(38,{scale})").alias(f"_d_{col}"))
+                given = text if rule == "rate" else decimal_text(text, scale)
+                second.append(F.when(_present(k), given).try_cast(f"decimal(38,{scale})").alias(f"_d_{col}"))
                 d = F.col(f"_d_{col}")
                 if rule == "whole":
                     third.append(whole_from_decimal(d).alias(col))
@@ -182,7 +188,7 @@ def _staged_checks(
                     third.append(exact_decimal_from(d, 14, 2).alias(col))
                     rules[t].append((F.col(col).isNotNull(), reason))
                 else:
-                    small = F.abs(d) < MAX_ABS_RATE
+                    small = F.abs(F.round(d, 13)) < MAX_ABS_RATE
                     third += [
                         d.isNotNull().alias(f"_ok_{col}"),
                         small.alias(f"_small_{col}"),
@@ -280,11 +286,6 @@ def reject_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def raw_rows(df: DataFrame) -> DataFrame:
-    """Columns of the raw log, in order."""
-    return df.select(*RAW_COLUMNS)
-
-
 def rejects_by_reason(raw: DataFrame) -> DataFrame:
     """Quarantined messages per arrival day, message type and first failed
     rule, to spot a producer that starts sending a new kind of bad message."""

@@ -66,11 +66,3 @@ def rebuilt_days(current: DataFrame, coverage: DataFrame) -> DataFrame:
     """Days with computed rows and no rate problem: they can be rebuilt."""
     failing = coverage.select("date_update").distinct()
     return current.select("date_update").distinct().join(failing, "date_update", "left_anti")
-
-
-def rebuild(published: DataFrame, current: DataFrame, coverage: DataFrame) -> DataFrame:
-    """The whole mart after rebuilding every day that passes the rate check."""
-    days = rebuilt_days(current, coverage)
-    fresh = current.join(days, "date_update", "left_semi").select(*MART_COLUMNS)
-    kept = published.join(days, "date_update", "left_anti").select(*MART_COLUMNS)
-    return kept.unionByName(fresh)

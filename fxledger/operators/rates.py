@@ -29,7 +29,7 @@ def rate_changes(day_rates: DataFrame) -> DataFrame:
     out = per_day.withColumn("prev_date", prev_date).withColumn("_prev_rate", prev_rate)
     pct = F.when(
         F.col("rate").isNotNull() & F.col("prev_date").isNotNull(),
-        F.lit(100.0) * (F.col("rate").cast("double") / F.col("_prev_rate").cast("double") - F.lit(1.0)),
+        F.lit(100.0) * (F.try_divide(F.col("rate").cast("double"), F.col("_prev_rate").cast("double")) - F.lit(1.0)),
     )
     return out.select(
         "currency_code",
@@ -83,7 +83,7 @@ def rate_triangulation(
         "currency_code",
         F.col("direct").cast("decimal(14,13)").alias("direct"),
         implied.alias("implied"),
-        (implied / F.col("direct").cast("double") - F.lit(1.0)).alias("deviation"),
+        (F.try_divide(implied, F.col("direct").cast("double")) - F.lit(1.0)).alias("deviation"),
     )
 
 

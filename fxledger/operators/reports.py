@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.money import round_money, sum_money
+from fxledger.session import cut_lineage
 
 MONEY = "decimal(18,2)"
 
@@ -64,12 +65,18 @@ def turnover_by_type(converted: DataFrame) -> DataFrame:
 
 
 def turnover_rollup(converted: DataFrame) -> DataFrame:
-    """Turnover at (day, currency), (day), (currency) and grand-total levels,
-    in one pass with grouping sets."""
-    g = converted.cube("day", "currency_code").agg(
+    """Turnover at (day, currency), (day), (currency) and grand-total levels.
+
+    Transactions are first summed, unrounded, per day and currency; the levels
+    are built from that small result.
+    """
+    finest = converted.groupBy("day", "currency_code").agg(
+        F.sum("base_amount").alias("_sum"), F.count(F.lit(1)).alias("_count")
+    )
+    g = finest.cube("day", "currency_code").agg(
         F.grouping_id("day", "currency_code").alias("_gid"),
-        sum_money(F.col("base_amount"), MONEY).alias("amount_total"),
-        F.count(F.lit(1)).alias("cnt_transactions"),
+        sum_money(F.col("_sum"), MONEY).alias("amount_total"),
+        F.sum("_count").alias("cnt_transactions"),
     )
     level = (
         F.when(F.col("_gid") == 0, "day_currency")
@@ -237,8 +244,10 @@ def turnover_forecast(metrics: DataFrame, origin: str = "2022-10-01", horizon: i
     ``horizon`` days past the latest mart day.
 
     ``x`` counts days since ``origin``. The fit uses the built-in regression
-    aggregates, one row per currency.
+    aggregates, one row per currency. The mart is computed once, for both the
+    fit and its latest day.
     """
+    metrics = cut_lineage(metrics)
     known = metrics.where(F.col("amount_total").isNotNull()).withColumn(
         "_x", F.datediff("date_update", F.lit(origin).cast("date")).cast("double")
     )
@@ -282,16 +291,14 @@ def turnover_trend(published: DataFrame) -> DataFrame:
     )
 
 
-def turnover_drivers(published: DataFrame, max_currencies: int = 1000) -> DataFrame:
+def turnover_drivers(published: DataFrame) -> DataFrame:
     """Each currency's share of a published day and its part in the change
     from the previous published day, over a zero-filled day x currency grid.
 
-    The grid's currency axis is the set of published currencies, bounded by
-    the three-digit currency codes; it is checked and spread as a literal.
+    The grid's currency axis is the set of published currencies. Their codes
+    have three digits, so the list is short and spread as a literal.
     """
-    codes = [r[0] for r in published.select("currency_from").distinct().limit(max_currencies + 1).collect()]
-    if len(codes) > max_currencies:
-        raise ValueError(f"more than {max_currencies} currencies in the mart")
+    codes = [r[0] for r in published.select("currency_from").distinct().where("currency_from is not null").collect()]
     days = published.select("date_update").distinct()
     grid = days.select(
         "date_update",
@@ -311,3 +318,18 @@ def turnover_drivers(published: DataFrame, max_currencies: int = 1000) -> DataFr
         F.when(day_total != 0, F.col("amount_total").cast("double") / day_total.cast("double")).alias("share"),
         (F.col("amount_total") - F.lag("amount_total").over(cur_w)).cast("decimal(15,2)").alias("change"),
     )
+
+
+def published_vs_staged_accounts(published: DataFrame, latest: DataFrame) -> DataFrame:
+    """Distinct senders stored in the mart against those in today's staged
+    data, per published day and currency: how far late arrivals moved them."""
+    staged = latest.groupBy(F.col("day").alias("date_update"), F.col("currency_code").alias("currency_from")).agg(
+        F.count_distinct("account_number_from").alias("_staged")
+    )
+    both = published.join(staged, ["date_update", "currency_from"], "left").select(
+        "date_update",
+        "currency_from",
+        F.col("cnt_accounts_make_transactions").alias("stored_accounts"),
+        F.coalesce("_staged", F.lit(0)).cast("bigint").alias("staged_accounts"),
+    )
+    return both.withColumn("difference", F.col("staged_accounts") - F.col("stored_accounts"))

@@ -2,7 +2,7 @@
 
 ``root`` holds ``pay_txn``, ``pay_rate`` and ``mart_published`` as Parquet.
 These jobs compute and return DataFrames; publishing jobs that write live in
-``fxledger.plans.publish``.
+``fxledger.plans.staging``.
 """
 
 from __future__ import annotations

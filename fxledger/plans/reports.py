@@ -192,3 +192,8 @@ def mart_drift(spark: SparkSession, root: str) -> DataFrame:
 def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of days without a base-currency rate, per currency."""
     return rates.rate_gaps(mart.daily_rates(Tables(spark, root).pay_rate))
+
+
+def published_vs_staged_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Senders per published day and currency: stored against staged today."""
+    return reports.published_vs_staged_accounts(Tables(spark, root).mart_published, _latest(spark, root))

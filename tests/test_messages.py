@@ -71,6 +71,8 @@ def test_text_and_money_kept_exactly(spark):
     [
         {"sent_dttm": "2022-10-01 10:00:05"},
         {"sent_dttm": "2022-10-01T10:00:05.250"},
+        {"sent_dttm": "2022-10-01T10:00:05\n"},
+        {"account_number_from": "12.00000000001"},
         {"amount": ...},
         {"amount": 12.345},
         {"account_number_from": "ACC-4000010058"},
@@ -125,3 +127,19 @@ def test_envelope_keeps_everything(spark):
         ("a", "transaction", '{"object_id": "a", "object_type": "transaction"}', 6),
         (None, None, "{oops", 3000000000),
     ]
+
+
+@pytest.mark.parametrize("after", [" xyz", " {}", ", {}", "}", "], [{}"])
+def test_text_after_the_object_is_quarantined(spark, after):
+    df = raw(spark, [txn_message() + after, " " + txn_message() + "\n"])
+    assert [r.id for r in messages.parse_transactions(df).collect()] == [2]
+    assert [r.id for r in messages.message_rejects(df).collect()] == [1]
+
+
+@pytest.mark.parametrize("rate, stored", [("9.99999999999996", None), ("9.9999999999999", D("9.9999999999999")), ("10", None), ("0", D(0))])
+def test_a_rate_that_rounds_to_ten_is_quarantined(spark, rate, stored):
+    payload = {"date_update": "2022-10-01T00:00:00", "currency_code": 430, "currency_code_with": 420, "currency_with_div": rate}
+    message = {"object_id": "r", "object_type": "CURRENCY", "sent_dttm": "2022-10-01T10:00:05", "payload": payload}
+    df = raw(spark, [json.dumps(message)], "CURRENCY")
+    assert [r.currency_with_div for r in messages.parse_rates(df).collect()] == ([] if stored is None else [stored])
+    assert messages.message_rejects(df).count() == (stored is None)
