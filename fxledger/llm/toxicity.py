@@ -61,11 +61,11 @@ def swapped(text: str, identities: list[list[str]]) -> list[str]:
     return versions
 
 
-def _differing_stems(found: list[set[str]], labels: np.ndarray) -> list[str]:
+def _differing_stems(texts: list[str], labels: np.ndarray) -> list[str]:
     """The stems that tell the labels apart best, by the z-score of their shares."""
     toxic, clean = Counter(), Counter()
-    for stems, label in zip(found, labels):
-        (toxic if label else clean).update(stems)
+    for text, label in zip(texts, labels):
+        (toxic if label else clean).update(features(text))
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
 
     def z(stem: str) -> float:
@@ -76,13 +76,26 @@ def _differing_stems(found: list[set[str]], labels: np.ndarray) -> list[str]:
     return sorted(known, key=z, reverse=True)[:STEMS]
 
 
-def _matrix(found: list[set[str]], place: dict[str, int]) -> np.ndarray:
-    matrix = np.zeros((len(found), len(place)), np.float32)
-    for row, stems in enumerate(found):
-        matrix[row, [place[s] for s in stems if s in place]] = 1
+def _matrix(texts: list[str], place: dict[str, int]) -> np.ndarray:
+    matrix = np.zeros((len(texts), len(place)), np.float32)
+    for row, text in enumerate(texts):
+        matrix[row, [place[s] for s in features(text) if s in place]] = 1
     return matrix
 
 
+def _steepness(matrix: np.ndarray, weights: np.ndarray) -> float:
+    """Largest eigenvalue of the weighted Gram matrix, by power iteration,
+    with a margin."""
+    vector = np.random.default_rng(0).random(matrix.shape[1], np.float32)
+    for _ in range(30):
+        vector = (weights * (matrix @ vector)) @ matrix
+        size = float(np.linalg.norm(vector))
+        if not size:
+            return 0.0
+        vector /= size
+    return 1.2 * size
+
+
 @dataclass
 class ToxicityModel:
     weights: dict[str, float]
@@ -97,15 +110,14 @@ class ToxicityModel:
         if len(set(labels)) < 2:
             share = float(y.mean()) if len(y) else 0.0
             return cls({}, float(np.log((share + 0.01) / (1.01 - share))))
-        found = [features(t) for t in texts]
         named = sorted({f for terms in identities for t in terms for f in (t[:STEM], t[:STEM] + "+")})
-        place = {s: i for i, s in enumerate(dict.fromkeys(_differing_stems(found, y) + named))}
-        x = _matrix(found, place)
-        pairs = [(i, features(version)) for i, text in enumerate(texts) for version in swapped(text, identities)]
-        change = x[[i for i, _ in pairs]] - _matrix([f for _, f in pairs], place) if pairs else np.zeros((1, len(place)), np.float32)
+        place = {s: i for i, s in enumerate(dict.fromkeys(_differing_stems(texts, y) + named))}
+        x = _matrix(texts, place)
+        pairs = [(i, version) for i, text in enumerate(texts) for version in swapped(text, identities)]
+        change = x[[i for i, _ in pairs]] - _matrix([version for _, version in pairs], place) if pairs else np.zeros((1, len(place)), np.float32)
         weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum())).astype(np.float32)
-        top = lambda m, scale: float(np.linalg.norm(m * np.sqrt(scale), 2) ** 2) if m.any() else 0.0
-        rate = 1 / (top(np.c_[x, np.ones(len(x), np.float32)], weight[:, None]) / 4 + 2 * swap_penalty * top(change, 1 / len(change)) + 1e-6)
+        swaps = np.full(len(change), 1 / len(change), np.float32)
+        rate = 1 / ((_steepness(x, weight) + 1) / 4 + 2 * swap_penalty * _steepness(change, swaps) + 1e-6)
         w = ahead = np.zeros(len(place), np.float32)
         b = ahead_b = 0.0
         for step in range(STEPS):
