@@ -7,10 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators import messages
+from fxledger.operators import mart, messages
+from fxledger.operators.joins import bounded_broadcast
+from fxledger.plans.staging import not_staged
 from fxledger.session import fresh_folder
 from fxledger.sources import csvfiles
 from fxledger.sources.layout import write_clustered
+from fxledger.sources.store import LedgerStore
 from fxledger.sources.tables import TXN_COLUMNS, Tables
 
 STATE_COLUMNS = [
@@ -56,17 +59,44 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Staged transactions written as CSV files and loaded back."""
     path = fresh_folder(spark, "pay-txn-csv")
     csvfiles.export_csv(Tables(spark, root).pay_txn, path)
-    loaded, _ = csvfiles.csv_bulk_load(csvfiles.read_lines(spark, path))
-    return loaded.select(*TXN_COLUMNS)
+    return csvfiles.read_export(spark, path)
+
+
+def load_lines_into(store: LedgerStore, lines: DataFrame, once: bool = False) -> DataFrame:
+    """Append the valid bulk-load ``lines`` to the staged transactions and the
+    others to ``bulk_quarantine``; returns the rows appended, with their file
+    and line number.
+
+    A file sent again is staged again, as ``dedupe`` can repair. With ``once``,
+    an id that is staged already is left out, and an id on several lines comes
+    from the first line of the first file.
+    """
+    loaded, rejected = csvfiles.csv_bulk_load(lines)
+    if once:
+        first = loaded.groupBy("id").agg(F.min_by(F.struct(*loaded.columns), F.struct("file_name", "line_no")).alias("_row"))
+        loaded = not_staged(first.select("_row.*"), store.read("pay_txn")).select(*loaded.columns).checkpoint()
+    store.append("bulk_quarantine", rejected)
+    store.append("pay_txn", loaded.select(*TXN_COLUMNS))
+    return loaded
 
 
 def csv_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the bulk-load lines; malformed lines are quarantined."""
-    loaded, rejected = csvfiles.csv_bulk_load(Tables(spark, root).copy_lines)
-    folder = fresh_folder(spark, "csv-bulk-load")
-    rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    loaded.write.mode("overwrite").parquet(f"{folder}/pay_txn")
-    return spark.read.parquet(f"{folder}/pay_txn").select("file_name", "line_no", *TXN_COLUMNS)
+    store = LedgerStore(spark, fresh_folder(spark, "csv-bulk-load")).based_on(root, ["pay_txn"])
+    return load_lines_into(store, Tables(spark, root).copy_lines).select("file_name", "line_no", *TXN_COLUMNS)
+
+
+def metrics_after_file_load(spark: SparkSession, root: str) -> DataFrame:
+    """The mart of every business day that the bulk-load files add rows to.
+
+    Each id is staged once, so files sent again change nothing.
+    """
+    store = LedgerStore(spark, fresh_folder(spark, "file-load")).based_on(root, ["pay_txn", "pay_rate"])
+    added = load_lines_into(store, Tables(spark, root).copy_lines, once=True)
+    days = added.select(F.to_date("transaction_dt").alias("_day")).distinct()
+    staged = store.read("pay_txn")
+    touched = staged.join(bounded_broadcast(days), F.to_date("transaction_dt") == F.col("_day"), "left_semi")
+    return mart.global_metrics(touched, store.read("pay_rate"))
 
 
 def merge_operation_state(state: DataFrame, versions: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Comma-separated transaction files: bulk export and bulk load.
 
 Format: one header line naming the 13 staged columns, then one transaction
-per line in that order. A field holding a comma, a quote, a line break or
-surrounding spaces is double-quoted with inner quotes doubled; NULL is an
-empty field; timestamps are ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
+per line in that order. An empty text, or one holding a comma, a quote, a line
+break or surrounding spaces, is double-quoted with inner quotes doubled; NULL is
+an empty field; timestamps are ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
 
 Loading validates every line with built-in expressions and diverts empty,
 short, long or mistyped lines to a quarantine with the file, line number
-and reason.
+and reason. It takes one record per line, so files of any size are read in
+parallel. Exported files are bounded in size and are read back one per task,
+line breaks inside quotes included.
 """
 
 from __future__ import annotations
@@ -16,21 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxledger.operators.joins import bounded_broadcast
-from fxledger.sources.tables import TXN_COLUMNS
+from fxledger.sources.tables import TXN_COLUMNS, TXN_SCHEMA
 
 HEADER = ",".join(TXN_COLUMNS)
 MAX_LINES_PER_FILE = 200_000
 
-# One field: quoted (quotes doubled inside), unquoted (not starting with a
-# quote, no comma), or empty.
-_FIELD = r'(?>"(?:[^"]|"")*"|[^,"][^,]*|)'
-WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-# A comma with an even number of quotes after it is outside any quotes.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted (quotes doubled inside), or anything up
+# to the next comma. Possessive, so a long field takes neither stack nor retries.
+_NEXT_FIELD = r'\G,("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|(?!")[^,]*+)'
 
-_INTEGER = r"^-?\d+$"
-_MONEY = r"^-?\d{1,12}(\.\d{1,2})?$"
-_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+_INTEGER = r"^-?\d+\z"
+_MONEY = r"^-?\d{1,12}(\.\d{1,2})?\z"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 INTEGER_COLUMNS = {"id", "account_number_from", "account_number_to", "currency_code"}
@@ -39,7 +38,7 @@ NULLABLE_COLUMNS = {"transaction_dt"}
 
 
 def _quote(text: Column) -> Column:
-    needs = text.rlike(r'[,"\r\n]|^\s|\s$')
+    needs = text.rlike(r'[,"\r\n]|^\s|\s\z|^\z')
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.isNull(), F.lit("")).when(needs, quoted).otherwise(text)
 
@@ -87,26 +86,37 @@ def export_csv(txn: DataFrame, path: str, max_lines_per_file: int = MAX_LINES_PE
     )
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The staged transactions that ``export_csv`` wrote to ``path``. A value
+    that doesn't fit its column raises, since only this format is expected."""
+    text = ", ".join(f"{name} string" for name in TXN_COLUMNS)
+    rows = spark.read.csv(
+        path, schema=text, header=True, multiLine=True, lineSep="\n", quote='"', escape='"', mode="FAILFAST",
+        nullValue="\0",  # stands for unquoted empty fields; a quoted one stays an empty text
+    )
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in TXN_SCHEMA])
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the files under ``path`` as (file_name, line_no, line).
 
     A large file is read as several splits in parallel, so no task sees a
     whole file. Each split's lines are contiguous in its task and numbered
     there; a small table with one row per split (its line count, cumulated
-    over the earlier splits of the same file) supplies the offset. That
-    table is materialized once and broadcast behind a row-count check.
+    over the earlier splits of the same file) supplies the offset. The lines
+    are stored once before, so both steps see the same splits.
     """
     df = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
-    )
+    ).checkpoint()
     splits = df.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    ).checkpoint()
+    )
     numbered = df.join(bounded_broadcast(offsets), ["file_name", "_block"])
     line_no = F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
@@ -121,16 +131,21 @@ def _unquote(field: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed columns of every non-header line plus ``_reason`` (NULL if valid)."""
     body = lines.where(F.col("line") != HEADER)
-    fields = F.split(F.col("line"), _SPLIT, -1)
-    parts = body.withColumn("_f", F.transform(fields, _unquote)).withColumn("_n", F.size(fields))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_NEXT_FIELD), F.lit(1))
+    parts = body.withColumn("_raw", fields).select(
+        "*",
+        F.transform("_raw", _unquote).alias("_f"),
+        F.size("_raw").alias("_n"),
+        (F.length(F.array_join("_raw", ",")) == F.length("line")).alias("_whole"),
+    )
     values: dict[str, Column] = {}
     rules: list[tuple[Column, str]] = [
         (F.length("line") > 0, "empty line"),
-        (F.col("line").rlike(WELL_FORMED), "unbalanced quotes"),
+        (F.col("_whole"), "unbalanced quotes"),
         (F.col("_n") == len(TXN_COLUMNS), f"line does not have {len(TXN_COLUMNS)} fields"),
     ]
     for i, name in enumerate(TXN_COLUMNS):
-        text = F.col("_f")[i]
+        text = F.get("_f", F.lit(i))
         if name in INTEGER_COLUMNS:
             value = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
             rules.append((value.isNotNull(), f"{name} is not an integer"))
@@ -158,8 +173,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def csv_bulk_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded, quarantined) lines. Loaded rows keep file and line number;
-    quarantined lines keep the text and the first failed rule."""
-    parsed = parse_lines(lines)
+    quarantined lines keep the text and the first failed rule. Lines are parsed
+    once, into a checkpoint that both results read."""
+    parsed = parse_lines(lines).checkpoint()
     loaded = parsed.where(F.col("_reason").isNull()).select("file_name", "line_no", *TXN_COLUMNS)
     rejected = parsed.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")

@@ -3,18 +3,17 @@
 from datetime import datetime
 from decimal import Decimal
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from fxledger.session import fresh_folder
 from fxledger.sources import csvfiles
 from fxledger.sources.tables import TXN_SCHEMA
 
-# Generated text: printable characters including commas, quotes, spaces and
-# non-ASCII letters; line breaks are left out because one line is one record.
+# Generated text: any characters but control ones, with many commas, quotes,
+# spaces and line breaks; also empty.
 TEXT = st.text(
-    alphabet=st.characters(blacklist_categories=("Cs", "Cc"), blacklist_characters="\n\r\x85\u2028\u2029"),
-    min_size=1,
+    alphabet=st.one_of(st.sampled_from(',"\n\r '), st.characters(blacklist_categories=("Cs", "Cc"))),
     max_size=12,
 )
 ROW = st.tuples(
@@ -28,7 +27,7 @@ ROW = st.tuples(
 )
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, phases=[Phase.generate], suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(ROW, min_size=1, max_size=20))
 def test_round_trip(spark, rows):
     data = [
@@ -38,7 +37,5 @@ def test_round_trip(spark, rows):
     df = spark.createDataFrame(data, TXN_SCHEMA)
     path = fresh_folder(spark, "test-csv-property")
     csvfiles.export_csv(df, path, max_lines_per_file=7)
-    loaded, rejected = csvfiles.csv_bulk_load(csvfiles.read_lines(spark, path))
-    assert rejected.count() == 0
-    got = sorted(tuple(r) for r in loaded.select(*TXN_SCHEMA.fieldNames()).collect())
-    assert got == sorted(tuple(r) for r in df.collect())
+    got = [tuple(r) for r in csvfiles.read_export(spark, path).collect()]
+    assert sorted(got, key=str) == sorted((tuple(r) for r in df.collect()), key=str)

@@ -2,13 +2,16 @@
 
 import os
 
+import duckdb
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import data_root
 from fxledger.plans import storage
+from fxledger.plans.sql import statement
 from fxledger.session import fresh_folder
 from fxledger.sources import csvfiles
+from fxledger.sources.store import LedgerStore
 from fxledger.sources.tables import TXN_COLUMNS, Tables
 
 
@@ -37,6 +40,46 @@ def test_csv_quoting_and_quarantine(spark):
     assert sorted(r.line_no for r in rejected.collect()) == [3, 4, 5]
 
 
+def test_bulk_load_takes_quotes_verbatim_and_long_fields(spark):
+    # Made-up lines: a quote inside an unquoted field, a very long quoted field,
+    # a quoted field with text after its closing quote, and one never closed.
+    line = "1,o,2022-11-01 10:00:00,2022-11-01 10:00:00,o,1,2,420,{},done,t,12.50,"
+    long = "x," * 500_000 + '""'
+    fields = ['a"b', f'"{long}"', '"a"b', '"a']
+    df = spark.createDataFrame([("f.csv", n, line.format(f)) for n, f in enumerate(fields)], "file_name string, line_no bigint, line string")
+    loaded, rejected = csvfiles.csv_bulk_load(df)
+    assert {r.line_no: r.country for r in loaded.collect()} == {0: 'a"b', 1: "x," * 500_000 + '"'}
+    assert {r.line_no: r.reason for r in rejected.collect()} == {2: "unbalanced quotes", 3: "unbalanced quotes"}
+
+
+def test_bulk_load_appends_to_the_staged_table(spark):
+    line = "{},o,2022-11-01 10:00:00,2022-11-01 10:00:00,o,1,2,420,{},done,t,12.50,2022-11-01 10:00:00"
+    texts = [("b.csv", 1, line.format(7, "second")), ("a.csv", 2, line.format(7, "first")), ("a.csv", 3, "short")]
+    lines = spark.createDataFrame(texts, "file_name string, line_no bigint, line string")
+    store = LedgerStore(spark, fresh_folder(spark, "test-bulk-load"))
+    storage.load_lines_into(store, lines, once=True)
+    storage.load_lines_into(store, lines, once=True)
+    assert [(r.id, r.country) for r in store.read("pay_txn").collect()] == [(7, "first")]
+    storage.load_lines_into(store, lines)
+    assert store.read("pay_txn").count() == 3
+
+
+def test_metrics_after_file_load(spark):
+    """The mart of touched days, stated over the staged rows and the first line of each new id."""
+    root = data_root("sf0.001")
+    loaded, _ = csvfiles.csv_bulk_load(Tables(spark, root).copy_lines)
+    lines = loaded.toPandas()
+    con = duckdb.connect()
+    con.register("lines", lines)
+    con.execute(f"CREATE VIEW pay_rate AS FROM '{root}/pay_rate.parquet'")
+    columns = ", ".join(TXN_COLUMNS)
+    con.execute(f"CREATE TABLE added AS SELECT {columns} FROM lines WHERE id NOT IN (SELECT id FROM '{root}/pay_txn.parquet') QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name, line_no) = 1")
+    con.execute(f"CREATE VIEW pay_txn AS SELECT {columns} FROM '{root}/pay_txn.parquet' UNION ALL FROM added")
+    expected = con.execute(f"SELECT * FROM ({statement('global_metrics')}) WHERE date_update IN (SELECT CAST(transaction_dt AS DATE) FROM added)").fetchall()
+    assert expected
+    assert_same_rows(expected, [tuple(r) for r in storage.metrics_after_file_load(spark, root).collect()])
+
+
 def test_csv_bulk_load_accounts_for_every_line(spark):
     t = Tables(spark, data_root("sf0.01"))
     loaded, rejected = csvfiles.csv_bulk_load(t.copy_lines)
