@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.llm import decontaminate, language, lines, mixing, nearcopies, pseudonyms, quality, rules, toxicity, urls
-from fxledger.llm.text import fold
+from fxledger.llm.text import bounded_sample, fold
+from fxledger.operators.joins import bounded_broadcast
 from fxledger.sources.tables import read_table
 
 PSEUDONYM_KEY = "change this key"
@@ -82,10 +83,15 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
-def _labelled(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """Texts with a label, without the fold that is held out."""
-    marks = read_table(spark, root, "labels").where(fold("doc_id", LABEL_FOLDS) != 0).select("doc_id", F.col(label).alias("label"))
-    return read_table(spark, root, "documents").select("doc_id", "text").join(marks.distinct(), "doc_id")
+def _labelled(spark: SparkSession, root: str, label: str, each: int | None = None) -> DataFrame:
+    """Texts with a label, without the fold that is held out. With ``each``,
+    about so many of each label, picked by id first: only their texts leave the
+    scan of the documents."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    marks = read_table(spark, root, "labels").where(fold("doc_id", LABEL_FOLDS) != 0).select("doc_id", F.col(label).alias("label")).distinct()
+    if each:
+        marks = bounded_broadcast(bounded_sample(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), each, "label"))
+    return docs.join(marks, "doc_id")
 
 
 def _scored(spark: SparkSession, root: str, score, least: float) -> DataFrame:
@@ -108,5 +114,5 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic."""
-    model = toxicity.learn(_labelled(spark, root, "toxic"))
+    model = toxicity.learn(_labelled(spark, root, "toxic", toxicity.SAMPLE_ROWS))
     return _scored(spark, root, lambda text: toxicity.score(text, model), 0.5)
