@@ -53,7 +53,10 @@ def land_batch(store: LedgerStore, records: DataFrame, max_rows: int | None = No
     """
     raw = store.read("raw_log")
     new = ingest.drop_replayed(records, raw)
-    last = ingest.max_ingest_id(raw, store.ingest_mark())
+    mark = store.ingest_mark()
+    last = ingest.max_ingest_id(raw, mark or 0)
+    if mark is None:  # so that staging leaves this batch until it is complete
+        store.set_ingest_mark(last)
     numbered = ingest.assign_ingest_ids(new, last, max_rows)
     landed = messages.extract_envelope(numbered, keep=["id"]).select(*RAW_COLUMNS).checkpoint()
     store.append("raw_log", landed)

@@ -45,12 +45,17 @@ class StageResult:
 
 def _stage(store: LedgerStore, object_type: str, start=None, end=None) -> StageResult:
     raw = store.read("raw_log")
+    # Files of an append still running become visible one by one. Taking only
+    # ids known to be landed keeps a cursor from passing rows not visible yet.
+    landed = store.ingest_mark()
+    if landed is not None:
+        raw = raw.where(F.col("id") <= landed)
     cursors = store.read_cursors()
     sliced = cur.incremental_slice(raw, cursors, object_type, start, end).withColumn(
         "object_type", F.lit(object_type)
     )
     table, columns = ("pay_txn", TXN_COLUMNS) if object_type == messages.TRANSACTION else ("pay_rate", RATE_COLUMNS)
-    # Parse the slice once: the staged rows, the quarantine and the id bound
+    # Parse the slice once: the staged rows, the quarantine and the new cursors
     # all read this materialized result. Message text is kept only on rows
     # bound for the quarantine.
     checked = messages.parse_checked(sliced, object_type)
@@ -63,7 +68,7 @@ def _stage(store: LedgerStore, object_type: str, start=None, end=None) -> StageR
     rejected = rejected.join(store.read("quarantine").select("id"), "id", "left_anti").checkpoint()
     store.append(table, new)
     store.append("quarantine", rejected)
-    advances = cur.cursor_advances(raw.where(F.col("object_type") == object_type), cursors, start, end)
+    advances = cur.cursor_advances(checked, cursors, start, end)
     store.write_cursors(cur.upsert_cursors(cursors, advances))
     return StageResult(new, rejected)
 

@@ -149,13 +149,13 @@ class LedgerStore:
             .parquet(self.path("load_cursors"))
         )
 
-    def ingest_mark(self) -> int:
-        """Highest ingest id known to be landed (0 when none is recorded)."""
+    def ingest_mark(self) -> int | None:
+        """Highest ingest id known to be landed; None when none is recorded."""
         try:
             value = self.spark.read.parquet(self.path("ingest_mark")).agg(F.max("last_id")).first()[0]
         except AnalysisException:
-            return 0
-        return int(value) if value is not None else 0
+            return None
+        return value
 
     def set_ingest_mark(self, last_id: int) -> None:
         """Record ``last_id`` as landed; the mark only ever grows."""

@@ -114,6 +114,19 @@ def test_days_loaded_in_any_order_load_each_row_once(spark):
     assert sorted(r.id for r in store.read("pay_txn").collect()) == [1, 2, 3, 4]
 
 
+def test_half_visible_append_is_staged_once_complete(spark):
+    store = LedgerStore(spark, fresh_folder(spark, "test-half-visible"))
+    rows = [(i, None, "TRANSACTION", "not a message", "transactions", 0, i, TS) for i in (1, 2, 3)]
+    part = [spark.createDataFrame([r], RAW_SCHEMA) for r in rows]
+    store.append("raw_log", part[0])
+    store.set_ingest_mark(1)
+    store.append("raw_log", part[2])  # visible before row 2, which belongs to the same append
+    assert [r.id for r in staging.stage_transactions_into(store).rejected.collect()] == [1]
+    store.append("raw_log", part[1])
+    store.set_ingest_mark(3)
+    assert sorted(r.id for r in staging.stage_transactions_into(store).rejected.collect()) == [2, 3]
+
+
 def test_rates_load_on_a_day_without_transactions(spark):
     store = LedgerStore(spark, fresh_folder(spark, "test-rates-only"))
     msg = '{"object_id": "fx", "object_type": "CURRENCY", "sent_dttm": "2022-11-01 00:00:00", "payload": {"date_update": "2022-11-01 00:00:00", "currency_code": 410, "currency_code_with": 420, "currency_with_div": 0.5}}'
