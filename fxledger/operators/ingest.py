@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxledger.session import cut_lineage
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -84,11 +85,15 @@ def max_ingest_id(raw: DataFrame, at_least: int = 0) -> int:
     return int(value) if value is not None else int(at_least)
 
 
-def assign_ingest_ids(new: DataFrame, last_id: int, max_rows: int | None = None) -> DataFrame:
+ONE_TASK_ROWS = 100_000
+"""Up to this many new rows, one task numbers them all."""
+
+
+def assign_ingest_ids(new: DataFrame, last_id: int, one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """Give ``new`` ids ``last_id + 1 ...`` in (topic, partition, offset) order.
 
-    When the batch is known to hold at most ``max_rows`` rows (a stream
-    micro-batch under its trigger cap), one ordered window numbers it.
+    The rows are stored and counted first. A small batch, such as a stream's
+    micro-batch, is numbered by one ordered window.
     Otherwise the rows are range-partitioned on the position (a busy stream
     partition is split across tasks) and sorted within each task; each row's
     id is ``last_id`` + the rows of all earlier tasks + its place in its task.
@@ -96,7 +101,8 @@ def assign_ingest_ids(new: DataFrame, last_id: int, max_rows: int | None = None)
     one per task. The numbered rows are checkpointed so both passes see the
     same order.
     """
-    if max_rows is not None:
+    new = cut_lineage(new)
+    if new.count() <= one_task_rows:
         w = Window.orderBy(*POSITION)
         return new.withColumn("id", F.lit(last_id) + F.row_number().over(w))
     ordered = new.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)

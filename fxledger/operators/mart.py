@@ -17,7 +17,7 @@ Semantics kept on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger import BASE_CURRENCY, DONE_STATUS, SYSTEM_ACCOUNT
@@ -29,6 +29,16 @@ from fxledger.sources.tables import MART_COLUMNS, TXN_COLUMNS
 RATE_TYPE = "decimal(14,13)"
 
 
+def can_count(status: str = DONE_STATUS, system_account: int = SYSTEM_ACCOUNT) -> Column:
+    """Whether a transaction counts in the mart: done, not from the system
+    account and with a business time."""
+    return (
+        (F.col("status") == status)
+        & (F.col("account_number_from") != system_account)
+        & F.col("transaction_dt").isNotNull()
+    )
+
+
 def eligible_transactions(
     txn: DataFrame,
     start=None,
@@ -40,12 +50,7 @@ def eligible_transactions(
     business time, optionally on business days ``start..end``. Adds ``day``,
     the business date. Repeats are kept."""
     return (
-        txn.where(
-            (F.col("status") == status)
-            & (F.col("account_number_from") != system_account)
-            & F.col("transaction_dt").isNotNull()
-            & day_range(F.col("transaction_dt"), start, end)
-        )
+        txn.where(can_count(status, system_account) & day_range(F.col("transaction_dt"), start, end))
         .select(*TXN_COLUMNS, F.to_date("transaction_dt").alias("day"))
     )
 

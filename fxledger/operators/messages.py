@@ -227,17 +227,21 @@ def parse_checked(raw: DataFrame, object_type: str, keep: list[str] | None = Non
     )
 
 
-def check_messages(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def check_messages(
+    raw: DataFrame, keep: list[str] | None = None, transaction_fields: list[str] | None = None
+) -> DataFrame:
     """Every transaction and rate message with the first rule it fails
-    (``_reason``, NULL when it parses), both types in one scan."""
+    (``_reason``, NULL when it parses), both types in one scan.
+    ``transaction_fields`` names typed columns of transactions to add."""
     types = [TRANSACTION, CURRENCY]
     base = ["id", "object_type", "msg_value", "msg_dttm", *(keep or [])]
     rows = with_message(raw.where(F.col("object_type").isin(*types)), F.col("msg_value"))
-    stage3, rules, _ = _staged_checks(rows, base, types)
+    stage3, rules, values = _staged_checks(rows, base, types)
     reason = F.when(F.col("object_type") == TRANSACTION, _first_failure(rules[TRANSACTION])).otherwise(
         _first_failure(rules[CURRENCY])
     )
-    return stage3.select(*base, F.explode(F.array(reason)).alias("_reason"))
+    fields = [F.col(values[TRANSACTION][name]).alias(name) for name in transaction_fields or []]
+    return stage3.select(*base, F.inline(F.array(F.struct(reason.alias("_reason"), *fields))))
 
 
 def parse_transactions(raw: DataFrame) -> DataFrame:

@@ -108,3 +108,36 @@ def rate_gaps(day_rates: DataFrame) -> DataFrame:
             (F.datediff("_next", "rate_date") - 1).cast("bigint").alias("days"),
         )
     )
+
+
+def cross_rates(rates: DataFrame, base: int = BASE_CURRENCY, via: int = SECOND_QUOTE) -> DataFrame:
+    """Same-day rates to ``base`` through ``via``, for currencies and days that
+    have no direct rate.
+
+    Both legs need exactly one distinct rate that day. The product is rounded to
+    13 decimals; 10 or more is no valid rate, so such a product is left out.
+    """
+    single = single_daily_rates(rates)
+    first = single.where((F.col("currency_code_with") == via) & (F.col("currency_code") != base))
+    second = single.where((F.col("currency_code") == via) & (F.col("currency_code_with") == base))
+    direct = rates.where(F.col("currency_code_with") == base).select("currency_code", F.to_date("date_update").alias("rate_date"))
+    product = F.round(F.col("rate") * F.col("_second"), 13)
+    return (
+        first.join(second.select("rate_date", F.col("rate").alias("_second")), "rate_date")
+        .join(direct, ["currency_code", "rate_date"], "left_anti")
+        .select("currency_code", "rate_date", product.try_cast("decimal(14,13)").alias("derived_rate"))
+        .where("derived_rate is not null")
+    )
+
+
+def with_cross_rates(rates: DataFrame, derived: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
+    """The quotes that daily rates are read from, with ``derived`` ones added."""
+    quotes = ["currency_code", "currency_code_with", "currency_with_div", "date_update"]
+    return rates.select(*quotes).unionByName(
+        derived.select(
+            "currency_code",
+            F.lit(base).cast("bigint").alias("currency_code_with"),
+            F.col("derived_rate").alias("currency_with_div"),
+            F.col("rate_date").cast("timestamp_ntz").alias("date_update"),
+        )
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.operators import activity, estimates, graph, mart, rates, reports
+from fxledger.operators import activity, changes, estimates, graph, lineage, mart, rates, reports
 from fxledger.sources.tables import Tables
 
 
@@ -188,7 +188,6 @@ def mart_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift(t.mart_published, mart.global_metrics(t.pay_txn, t.pay_rate))
 
 
-
 def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of days without a base-currency rate, per currency."""
     return rates.rate_gaps(mart.daily_rates(Tables(spark, root).pay_rate))
@@ -197,3 +196,25 @@ def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
 def published_vs_staged_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Senders per published day and currency: stored against staged today."""
     return reports.published_vs_staged_accounts(Tables(spark, root).mart_published, _latest(spark, root))
+
+
+def turnover_change_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Daily turnover changes split into count, size and rate effects."""
+    return changes.turnover_change_effects(_converted(spark, root))
+
+
+def weekly_turnover_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly turnover changes by new, returned, lost, grown and shrunk senders."""
+    return changes.weekly_turnover_bridge(_converted(spark, root))
+
+
+def turnover_maturity(spark: SparkSession, root: str) -> DataFrame:
+    """Each business day's turnover as known on every date rows arrived."""
+    t = Tables(spark, root)
+    return changes.turnover_maturity(mart.eligible_transactions(t.pay_txn), mart.daily_rates(t.pay_rate))
+
+
+def message_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every landed message on its way to the mart."""
+    t = Tables(spark, root)
+    return lineage.message_lineage(t.raw_log, t.pay_txn, t.mart_published)

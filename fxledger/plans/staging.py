@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from fxledger.operators import cursors as cur
 from fxledger.operators import mart, messages, publish
+from fxledger.operators.rates import cross_rates, with_cross_rates
+from fxledger.plans.rawlog import land_batch
 from fxledger.session import fresh_folder
 from fxledger.sources.layout import clustered
 from fxledger.sources.store import LedgerStore
-from fxledger.sources.tables import MART_COLUMNS, RATE_COLUMNS, TXN_COLUMNS
+from fxledger.sources.tables import MART_COLUMNS, RATE_COLUMNS, TXN_COLUMNS, read_table
 
 
 def not_staged(rows: DataFrame, staged: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ class StageResult:
 
 
 def _stage(store: LedgerStore, object_type: str, start=None, end=None) -> StageResult:
-    raw = store.read("raw_log")
+    raw = store.read("raw_log", start, end)
     # Files of an append still running become visible one by one. Taking only
     # ids known to be landed keeps a cursor from passing rows not visible yet.
     landed = store.ingest_mark()
@@ -91,17 +93,28 @@ class PublishResult:
     refused: DataFrame
 
 
-def load_metrics_into(store: LedgerStore, start=None, end=None) -> PublishResult:
+def load_metrics_into(store: LedgerStore, start=None, end=None, derive_rates: bool = False) -> PublishResult:
     """Insert computed mart rows of business days (all, or ``start..end``)
     for keys not stored yet, refusing days with a missing or conflicting
-    rate. Appends in one write; reports refused days."""
-    txn, rates, stored = store.read("pay_txn"), store.read("pay_rate"), store.read("mart")
+    rate. Appends in one write; reports refused days.
+
+    With ``derive_rates``, a missing rate is derived through the second quote
+    currency where that day allows it; the inserted rows then also have
+    ``derived_rate``, NULL where the rate is a direct one or not needed."""
+    txn, rates, stored = store.read("pay_txn", start, end), store.read("pay_rate", start, end), store.read("mart")
+    if derive_rates:
+        derived = cross_rates(rates).checkpoint()
+        rates = with_cross_rates(rates, derived)
     # The computed mart is small (days x currencies): materialize it once and
     # derive the rate check from it instead of reading the transactions again.
     metrics = mart.global_metrics(txn, rates, start=start, end=end).checkpoint()
     coverage = mart.coverage_from_metrics(metrics, rates).checkpoint()
     candidates = mart.new_metric_rows(metrics, stored)
-    inserted = publish.publishable_rows(candidates, coverage).checkpoint()
+    inserted = publish.publishable_rows(candidates, coverage)
+    if derive_rates:
+        used = derived.withColumnsRenamed({"rate_date": "date_update", "currency_code": "currency_from"})
+        inserted = inserted.join(used, ["date_update", "currency_from"], "left")
+    inserted = inserted.checkpoint()
     refused = publish.refused_days(candidates, coverage).checkpoint()
     store.append("mart", inserted.select(*MART_COLUMNS), ["date_update"], ["currency_from"])
     store.append("reports/refused_days", refused)
@@ -136,6 +149,16 @@ def backfill_into(store: LedgerStore, arrival=(None, None), business=(None, None
     return load_metrics_into(store, *business)
 
 
+def land_and_publish_into(store: LedgerStore, records: DataFrame) -> PublishResult:
+    """The whole daily run: land new stream ``records``, stage both message
+    types, then publish every business day that can be published. Each step
+    can be run again after a crash and adds only what is missing."""
+    land_batch(store, records)
+    stage_transactions_into(store)
+    stage_rates_into(store)
+    return load_metrics_into(store, derive_rates=True)
+
+
 STAGING_TABLES = ["raw_log", "load_cursors", "pay_txn", "pay_rate"]
 MART_TABLES = ["pay_txn", "pay_rate", "mart_published"]
 
@@ -160,6 +183,18 @@ def load_metrics(spark: SparkSession, root: str) -> DataFrame:
     return load_metrics_into(_store(spark, root, "load-metrics", MART_TABLES)).inserted
 
 
+def publish_with_cross_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Mart rows inserted by a run that derives missing rates through the
+    second quote currency."""
+    return load_metrics_into(_store(spark, root, "publish-cross", MART_TABLES), derive_rates=True).inserted
+
+
+def stream_to_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Mart rows inserted by landing the stream records, staging and publishing."""
+    store = _store(spark, root, "stream-to-mart", STAGING_TABLES + ["mart_published"])
+    return land_and_publish_into(store, read_table(spark, root, "bus_records")).inserted
+
+
 def append_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The whole mart after one publishing run over ``root``."""
     store = _store(spark, root, "append-metrics", MART_TABLES)

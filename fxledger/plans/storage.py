@@ -72,6 +72,7 @@ def load_lines_into(store: LedgerStore, lines: DataFrame, once: bool = False) ->
     from the first line of the first file.
     """
     loaded, rejected = csvfiles.csv_bulk_load(lines)
+    loaded = loaded.checkpoint()
     if once:
         first = loaded.groupBy("id").agg(F.min_by(F.struct(*loaded.columns), F.struct("file_name", "line_no")).alias("_row"))
         loaded = not_staged(first.select("_row.*"), store.read("pay_txn")).select(*loaded.columns).checkpoint()

@@ -2,8 +2,10 @@
 
 Layout under ``root``:
 
-* ``pay_txn``, ``pay_rate``   - staged tables, appended to.
-* ``raw_log``                 - the landed message log, appended to.
+* ``pay_txn``, ``pay_rate``   - staged tables, appended to, stored by business
+  day and clustered by object and send time.
+* ``raw_log``                 - the landed message log, appended to, stored by
+  arrival day.
 * ``mart``                    - the published mart, partitioned by day.
 * ``load_cursors``            - cursor snapshots, partitioned by ``snapshot``;
   readers take the newest, writers add a new one and never rewrite files
@@ -26,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pyspark.sql import types as T
 
+from fxledger.functions.values import day_range
 from fxledger.sources.layout import clustered
 from fxledger.sources.tables import SCHEMAS, read_table
 
@@ -54,6 +57,22 @@ STORE_SCHEMAS = {
 
 MAX_RECORDS_PER_FILE = 1_000_000
 
+DAY_FOLDERS = {
+    "raw_log": ("arrival_date", "msg_dttm", ["id"]),
+    "pay_txn": ("business_date", "transaction_dt", ["object_id", "sent_dttm"]),
+    "pay_rate": ("rate_date", "date_update", ["object_id", "sent_dttm"]),
+}
+"""Tables stored in one folder a day: the folder column, the time it is the date
+of, and the keys that rows are clustered by inside a day."""
+
+
+def stored_schema(name: str) -> T.StructType:
+    """The columns of table ``name`` as stored, its folder column included."""
+    fields = list(STORE_SCHEMAS[name].fields)
+    if name in DAY_FOLDERS:
+        fields.append(T.StructField(DAY_FOLDERS[name][0], T.DateType()))
+    return T.StructType(fields)
+
 INPUT_NAMES = {"mart": "mart_published"}
 """Store table names whose input table is named differently."""
 
@@ -83,22 +102,30 @@ class LedgerStore:
             return None
         return read_table(self.spark, self.base, input_name)
 
-    def _own_rows(self, name: str) -> DataFrame:
+    def _own_rows(self, name: str, start=None, end=None) -> DataFrame:
         schema = STORE_SCHEMAS.get(name)
+        reader = self.spark.read.schema(stored_schema(name)) if name in DAY_FOLDERS else self.spark.read
         try:
-            df = self.spark.read.parquet(self.path(name))
+            df = reader.parquet(self.path(name))
         except AnalysisException:
             if schema is None:
                 raise
             return self.spark.createDataFrame([], schema)
         if schema is None:
             return df
+        if name in DAY_FOLDERS and not (start is None and end is None):
+            df = df.where(day_range(F.col(DAY_FOLDERS[name][0]).cast("timestamp_ntz"), start, end))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, start=None, end=None) -> DataFrame:
         """Read a table: base rows, if any, plus this store's rows. A table
-        never written reads as empty."""
-        own = self._own_rows(name)
+        never written reads as empty.
+
+        A caller that needs only the days ``start..end`` of a table stored by
+        day names them, and other days' folders are not opened. Base rows of
+        other days may still be among the result.
+        """
+        own = self._own_rows(name, start, end)
         base = self._base_rows(name)
         return own if base is None else base.unionByName(own)
 
@@ -106,7 +133,11 @@ class LedgerStore:
         self, name: str, df: DataFrame, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
     ) -> None:
         """Append ``df``; with ``cluster_by`` rows are clustered by key inside
-        each partition."""
+        each partition. Tables in ``DAY_FOLDERS`` always get their own layout."""
+        if name in DAY_FOLDERS:
+            day, time_column, cluster_by = DAY_FOLDERS[name]
+            partition_by = [day]
+            df = df.withColumn(day, F.to_date(time_column))
         if partition_by and cluster_by:
             df = clustered(df, partition_by[0], cluster_by)
         writer = df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
