@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxledger.operators.joins import DEFAULT_BROADCAST_ROWS
 from fxledger.session import cut_lineage
 
 POSITION = ["topic", "partition", "offset"]
@@ -40,29 +41,22 @@ def offsets_json(offsets: DataFrame, topic: str) -> str:
     return json.dumps({topic: {str(r["partition"]): int(r["next_offset"]) for r in rows}})
 
 
-MAX_PARTITIONS = 100_000
-"""Bound on (topic, partition) pairs in one batch; topics have far fewer."""
-
-
 def landed_positions(records: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw-log positions that may collide with ``records``.
 
     Offsets grow within a partition, so only log rows at or after the batch's
-    lowest offset per (topic, partition) can collide. Those lows (one per
-    stream partition, bounded) become a literal predicate that reaches the
-    Parquet scan, where row groups whose offsets are all lower are skipped.
+    lowest offset of their (topic, partition) can collide. The lowest of these
+    also reaches the Parquet scan, which skips row groups of lower offsets. The
+    lows are broadcast if they are few enough and shuffled otherwise.
     """
     lows = records.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
-    bounds = lows.limit(MAX_PARTITIONS + 1).collect()
-    if len(bounds) > MAX_PARTITIONS:
-        raise ValueError(f"more than {MAX_PARTITIONS} stream partitions in one batch")
-    if not bounds:
+    known = lows.agg(F.min("_low").alias("lowest"), F.count(F.lit(1)).alias("partitions")).first()
+    if known["lowest"] is None:
         return raw.select(*POSITION).limit(0)
-    cond = None
-    for b in bounds:
-        term = (F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]) & (F.col("offset") >= b["_low"])
-        cond = term if cond is None else cond | term
-    return raw.where(cond).select(*POSITION)
+    if known["partitions"] <= DEFAULT_BROADCAST_ROWS:
+        lows = F.broadcast(lows)
+    later = raw.where(F.col("offset") >= F.lit(known["lowest"])).select(*POSITION)
+    return later.join(lows, ["topic", "partition"]).where("offset >= _low").select(*POSITION)
 
 
 def drop_replayed(records: DataFrame, raw: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fxledger.sources.tables import RAW_SCHEMA
 
-DEFAULT_RANGES = 64
+ROWS_PER_RANGE = 1_000_000
+"""Rows that one task reads from a database table, about."""
 
 
 def _typed(df: DataFrame) -> DataFrame:
@@ -26,11 +27,12 @@ def scan_jdbc(
     url: str,
     table: str,
     options: dict[str, str] | None = None,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Read ``table`` over JDBC in ``ranges`` parallel id ranges."""
+    """Read ``table`` over JDBC in ``ranges`` parallel id ranges, by default
+    as many as its number of rows asks for."""
     opts = dict(options or {})
-    # The id bounds are one aggregate pushed down to the database.
+    # The id bounds and the count are one aggregate pushed down to the database.
     bounds = (
         spark.read.format("jdbc")
         .option("url", url)
@@ -38,12 +40,13 @@ def scan_jdbc(
         .option("pushDownAggregate", "true")
         .options(**opts)
         .load()
-        .agg(F.min("id"), F.max("id"))
+        .agg(F.min("id"), F.max("id"), F.count("id"))
         .first()
     )
     if bounds is None or bounds[0] is None:
         return spark.createDataFrame([], RAW_SCHEMA)
     lo, hi = int(bounds[0]), int(bounds[1])
+    ranges = ranges or -(-bounds[2] // ROWS_PER_RANGE)
     df = (
         spark.read.format("jdbc")
         .option("url", url)

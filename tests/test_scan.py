@@ -23,7 +23,7 @@ def test_jdbc_scan_split_on_id_ranges(spark):
     opts = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     raw = Tables(spark, data_root("sf0.001")).raw_log
     write_jdbc(raw, url, "RAW_LOG", opts)
-    for ranges in (1, 7, 64):
+    for ranges in (None, 1, 7, 64):
         got = scan_jdbc(spark, url, "RAW_LOG", opts, ranges=ranges)
-        assert got.rdd.getNumPartitions() == min(ranges, raw.count())
+        assert got.rdd.getNumPartitions() == min(ranges or 1, raw.count())
         assert_same_rows([tuple(r) for r in raw.collect()], [tuple(r) for r in got.collect()])
