@@ -88,19 +88,24 @@ class HammingIndex:
 
 
 class PassageIndex:
-    """Passages by length, with their fingerprints and shingles."""
+    """Passages by length, with their fingerprints and shingles.
 
-    def __init__(self, items: list[tuple[int, str]]):
-        hashed = [(item, words) for item, text in items if len(words := _words(text or ""))]
-        self.shingles = {item: Counter(_shingles(words).tolist()) for item, words in hashed}
+    Passages are told apart by their place in ``items``, as ids can repeat or be
+    missing.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str]]):
+        self.ids = [item for item, _ in items]
+        hashed = [(place, words) for place, (_, text) in enumerate(items) if len(words := _words(text or ""))]
+        self.shingles = {place: Counter(_shingles(words).tolist()) for place, words in hashed}
         by_length = defaultdict(list)
-        for item, words in hashed:
-            by_length[len(words)].append((item, _window_fingerprints(words, len(words))[0]))
+        for place, words in hashed:
+            by_length[len(words)].append((place, _window_fingerprints(words, len(words))[0]))
         self.lengths = {n: ([i for i, _ in x], HammingIndex(np.array([f for _, f in x], np.uint64), RADIUS)) for n, x in by_length.items()}
         self.holders = defaultdict(set)
-        for item, words in hashed:
+        for place, words in hashed:
             if len(words) >= SHINGLE:
-                for shingle in self.shingles[item]:
+                for shingle in self.shingles[place]:
                     self.holders[shingle].add(len(words))
         self.short = sorted({n for n in by_length if n < SHINGLE})
         self.table = np.zeros(1 << TABLE_BITS, bool)
@@ -128,19 +133,19 @@ class PassageIndex:
         starts |= {n: np.arange(len(words) - n + 1) for n in self.short if n <= len(words)}
         best: dict[int, tuple[float, int, int]] = {}
         for length, firsts in starts.items():
-            items, index = self.lengths[length]
+            places, index = self.lengths[length]
             size = min(length, len(words))
             for base in range(int(firsts[0]), int(firsts[-1]) + 1, BLOCK):
                 here = firsts[(firsts >= base) & (firsts < base + BLOCK)]
                 if not len(here):
                     continue
                 prints = _window_fingerprints(words[base : here[-1] + size], size)[here - base]
-                for query, item in zip(*index.within(prints)):
-                    first, item = int(here[query]), items[item]
-                    alike = _similarity(Counter(_shingles(words[first : first + size]).tolist()), self.shingles[item])
-                    if alike >= SIMILARITY and (item not in best or (-alike, first) < (-best[item][0], best[item][1])):
-                        best[item] = (alike, first, size)
-        return [{"item_id": i, "similarity": s, "first_word": f, "n_words": n} for i, (s, f, n) in sorted(best.items())]
+                for query, stored in zip(*index.within(prints)):
+                    first, place = int(here[query]), places[stored]
+                    alike = _similarity(Counter(_shingles(words[first : first + size]).tolist()), self.shingles[place])
+                    if alike >= SIMILARITY and (place not in best or (-alike, first) < (-best[place][0], best[place][1])):
+                        best[place] = (alike, first, size)
+        return [{"item_id": self.ids[i], "similarity": s, "first_word": f, "n_words": n} for i, (s, f, n) in sorted(best.items())]
 
 
 def _similarity(a: Counter, b: Counter) -> float:
@@ -148,9 +153,9 @@ def _similarity(a: Counter, b: Counter) -> float:
     return (a & b).total() / (a | b).total()
 
 
-def _passes(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _passes(items: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The passages in lists of bounded size."""
-    rows = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
+    rows = items.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     passes = -(-rows.count() // ITEMS_PER_PASS)
     for number in range(passes):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
@@ -160,7 +165,7 @@ def _passes(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 MATCH = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 
 
-def find_passages(text: Column, items: list[tuple[int, str]]) -> Column:
+def find_passages(text: Column, items: list[tuple[int | None, str]]) -> Column:
     """The passages that a text holds, each with its best window.
 
     Words are compared without case and punctuation. A passage counts as found
@@ -182,7 +187,8 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     similarity, first_word (from 0) and n_words of the window.
 
     Clean documents have no row. Without passages the result is empty. If an
-    item_id is used for several texts, each text is searched under it.
+    item_id is used for several texts, each text is searched under it and has
+    its own row. Passages without an id are searched too; their item_id is null.
     """
     found = None
     for part in _passes(items):

@@ -86,6 +86,18 @@ def test_clean_documents_stay_with_their_columns(spark, documents):
     assert sorted(str(r.doc_id) for r in kept.collect()) == clean
 
 
+def test_passages_that_share_an_id_or_have_none_are_all_found(spark):
+    texts = [" ".join(words(20 + n % 2, 300 + n)) for n in range(6)]
+    items = spark.createDataFrame(list(zip([0, 0, 0, 1, None, None], texts)), "item_id long, text string")
+    rows = [(n, " ".join(words(30, 400 + n)) + " " + text) for n, text in enumerate(texts)] + [(6, " ".join(texts)), (7, " ".join(words(60, 500)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.item_id, r.first_word) for r in decontaminate.leaks(docs, items).collect()]
+    want = [(n, item, 30) for n, item in enumerate([0, 0, 0, 1, None, None])]
+    want += [(6, item, first) for item, first in zip([0, 0, 0, 1, None, None], [0, 20, 41, 61, 82, 102])]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, items).collect()] == [7]
+
+
 def test_empty_tables(spark, documents):
     docs = spark.createDataFrame(documents[:5], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
