@@ -21,7 +21,14 @@ ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DAY_FIRST_DATE = r"(?<![\d./])\d{2}(?:\.\d{2}\.|/\d{2}/)\d{4}(?![\d/])"
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, ISO_DATE, DAY_FIRST_DATE, SOCIAL_SECURITY, CARD])
+NUMBERS = r"(?<![\w.+-])(?=\d(?:[ -]?\d){13})\d++(?:[ -]\d++(?![\w@]))++"
+"""Numbers in a row, of 14 digits at least: a card number may stand among them."""
+LAYOUTS = ["4 4 4 4", "4 6 5", "4 6 4", "13,19", "4 4 4 4 3", "6 13"]
+"""Digits in each group of a card number, as cards are usually written."""
+MARK = "\ufdd0"
+"""A code point that Unicode keeps for internal use, so texts have none."""
+MARKED_CARD = rf"{MARK}\d[\d -]{{12,22}}{MARK}"
+PERSONAL = "|".join([MARKED_CARD, EMAIL, PHONE, ADDRESS, ISO_DATE, DAY_FIRST_DATE, SOCIAL_SECURITY, CARD])
 
 FIRST_DAY = "1901-01-01"
 ERA = 10_227
@@ -86,6 +93,25 @@ def _card(value: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", plain), F.concat(body, _check_digit(F.regexp_replace(body, "[ -]", ""))))
 
 
+def _mark_cards_among(numbers: Column) -> Column:
+    """``numbers`` with ``MARK`` around each card number in a usual layout."""
+    found = []
+    for layout in LAYOUTS:
+        digits = "[ -]".join(rf"\d{{{n}}}" for n in layout.split())
+        found.append(F.regexp_extract_all(numbers, F.lit(rf"(?<!\d)(?=[3-6]|2[2-7])(?=({digits})(?!\d))"), F.lit(1)))
+    cards = F.filter(F.array_distinct(F.concat(*found)), lambda card: F.call_function("luhn_check", F.translate(card, " -", "")))
+    either = F.concat(F.lit(r"(?<!\d)("), F.array_join(cards, "|"), F.lit(r")(?!\d)"))
+    return F.when(F.size(cards) > 0, F.regexp_replace(numbers, either, F.lit(f"{MARK}$1{MARK}"))).otherwise(numbers)
+
+
+def _mark_cards(text: Column) -> Column:
+    """The text with card numbers set apart from other numbers beside them, such
+    as a security code or an expiry date."""
+    marked = F.transform(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0)), _mark_cards_among)
+    joined = F.array_join(F.zip_with(F.split(text, NUMBERS, -1), marked, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+    return F.when(text.rlike(NUMBERS), joined).otherwise(text)
+
+
 def _address(value: Column, key: str) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
     new = permute_number(F.aggregate(parts, F.lit(0).cast("long"), lambda a, p: a * 256 + p), 1 << 16, 1 << 16, key)
@@ -126,9 +152,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     ``key`` is a secret of the caller; the same key gives the same stand-ins in
     every run. Null, empty and clean texts come back unchanged.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))).alias("found"))
-    new = rows.withColumn("new", F.transform("found", lambda value: stand_in(value, key)))
-    between = F.split(F.col("row.text"), PERSONAL, -1)
+    marked = docs.select(F.struct("*").alias("row"), _mark_cards(F.col("text")).alias("marked"))
+    rows = marked.withColumn("found", F.when(F.col("marked").rlike("[0-9@]"), F.regexp_extract_all("marked", F.lit(PERSONAL), F.lit(0))))
+    new = rows.withColumn("new", F.transform("found", lambda value: stand_in(F.translate(value, MARK, ""), key)))
+    between = F.split("marked", PERSONAL, -1)
     values = F.zip_with("new", "found", lambda new, old: F.coalesce(new, old))
     joined = F.array_join(F.zip_with(between, values, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     replaced = F.coalesce(F.size(F.filter("new", lambda value: value.isNotNull())), F.lit(0))

@@ -47,6 +47,26 @@ def test_stand_ins_keep_the_form_and_link_documents(spark, value, form, check):
     assert second == f"{new}\n" and third == f"a {new} b {new}"
 
 
+BESIDE = [
+    ("{} 123", 1),
+    ("{}-123", 1),
+    ("{} 12/27", 1),
+    ("123 {}", 1),
+    ("1227 {} 123", 1),
+    ("12/27 {}", 1),
+    ("{} {}", 2),
+    ("{} 123-45-6789", 2),
+    ("5 {} 7 2001-02-03", 2),
+]
+
+
+@pytest.mark.parametrize("card", [CARD, "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005"])
+def test_cards_are_found_beside_other_numbers(spark, card):
+    (alone, _), *got = replaced(spark, [card] + [text.replace("{}", card) for text, _ in BESIDE])
+    assert [n for _, n in got] == [n for _, n in BESIDE]
+    assert all(new.count(alone) == text.count("{}") and card not in new for (new, _), (text, _) in zip(got, BESIDE))
+
+
 def test_another_key_gives_other_stand_ins(spark):
     assert replaced(spark, [CARD]) != replaced(spark, [CARD], "another key")
 
