@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 EMAIL = r"(?<![\w.+%-])[\w.+%-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+NATIONAL_PHONE = (
+    r"(?<![\w.+/-])(?:(?:[18][ .-]?)?\([2-9]\d{2}\)[ .-]?\d{3}[ .-]?\d{2}[ .-]?\d{2}"
+    r"|(?:1[ .-])?[2-9]\d{2}[ .-][2-9]\d{2}[ .-]\d{4}"
+    r"|0[1-9](?:\.\d{2}){4}"
+    r"|(?=\(?0(?:[ ()/-]{0,2}\d){8})\(?0(?!00)\d{1,4}\)?(?:[ /-]|(?<=\)))\d{2,8}(?:[ -]\d{2,8}){0,3})(?![\w-]|\.\d)"
+)
+"""Numbers without a country code: an area code in brackets, groups of 3, 3 and 4
+digits, or a leading 0 and nine digits at least. Digits without any of these
+could be any number and are left."""
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-DAY_FIRST_DATE = r"(?<![\d./])\d{2}(?:\.\d{2}\.|/\d{2}/)\d{4}(?![\d/])"
+DOT_OR_SLASH_DATE = r"(?<![\d./])\d{2}(?:\.\d{2}\.|/\d{2}/)\d{4}(?![\d/])"
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 NUMBERS = r"(?<![\w.+-])(?=\d(?:[ -]?\d){13})\d++(?:[ -]\d++(?![\w@]))++"
@@ -28,7 +37,7 @@ LAYOUTS = ["4 4 4 4", "4 6 5", "4 6 4", "13,19", "4 4 4 4 3", "6 13"]
 MARK = "\ufdd0"
 """A code point that Unicode keeps for internal use, so texts have none."""
 MARKED_CARD = rf"{MARK}\d[\d -]{{12,22}}{MARK}"
-PERSONAL = "|".join([MARKED_CARD, EMAIL, PHONE, ADDRESS, ISO_DATE, DAY_FIRST_DATE, SOCIAL_SECURITY, CARD])
+PERSONAL = "|".join([MARKED_CARD, EMAIL, PHONE, ADDRESS, ISO_DATE, DOT_OR_SLASH_DATE, SOCIAL_SECURITY, NATIONAL_PHONE, CARD])
 
 FIRST_DAY = "1901-01-01"
 ERA = 10_227
@@ -128,8 +137,10 @@ def _date(value: Column, form: str, key: str) -> Column:
 def stand_in(value: Column, key: str) -> Column:
     """The stand-in of one value found by ``PERSONAL``, or null if the value
     fails its form's check: a card's check digit, an address part over 255, a
-    day that no calendar has, a social security number never issued."""
+    day that no calendar has, a social security number never issued. A date with
+    slashes is read with the month first only if no day-first reading exists."""
     country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
+    trunk = F.regexp_extract(value, r"^(\(?0+|[18](?=\D))", 0)
     name = F.substring_index(value, "@", 1)
     issued = ~value.rlike("^(000|666|9)|-00-|-0000$")
     return (
@@ -138,8 +149,9 @@ def stand_in(value: Column, key: str) -> Column:
         .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, "yyyy-MM-dd", key))
         .when(value.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
-        .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), _date(value, "dd/MM/yyyy", key))
+        .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.coalesce(_date(value, "dd/MM/yyyy", key), _date(value, "MM/dd/yyyy", key)))
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), F.when(issued, permute_characters(value, key)))
+        .when(value.rlike(f"^(?:{NATIONAL_PHONE})$"), F.concat(trunk, permute_characters(F.substr(value, F.length(trunk) + 1), key)))
         .otherwise(_card(value, key))
     )
 

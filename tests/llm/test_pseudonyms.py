@@ -67,6 +67,26 @@ def test_cards_are_found_beside_other_numbers(spark, card):
     assert all(new.count(alone) == text.count("{}") and card not in new for (new, _), (text, _) in zip(got, BESIDE))
 
 
+NATIONAL = [
+    "(212) 555-0143", "212-555-0143", "212.555.0143", "1-212-555-0143", "030 5550 1234", "(030) 5550 1234", "030/5550123",
+    "0171-2345678", "01 23 45 67 89", "01.23.45.67.89", "0049 30 5550 1234", "8 (912) 345-67-89", "12/25/1985",
+]
+
+
+def test_national_phone_numbers_and_month_first_dates(spark):
+    got = replaced(spark, [f"Call {value}, please. {CARD} {value}" for value in NATIONAL])
+    for value, (new, n) in zip(NATIONAL, got):
+        first = new[len("Call ") : len("Call ") + len(value)]
+        assert n == 3 and value not in new and new.endswith(f" {first}")
+        assert re.sub(r"\d", "0", first) == re.sub(r"\d", "0", value)
+    assert 1 <= int(got[-1][0][5:7]) <= 12
+
+
+def test_numbers_that_are_no_phone_numbers_stay(spark):
+    texts = ["0.125 0.250 0.375", "1 000 000 000", "13/13/1985", "pages 100-200", "0-306-40615-2", "2019 2020 2021 2022 2023", "05 12", "v01.02.03"]
+    assert replaced(spark, texts) == [(t, 0) for t in texts]
+
+
 def test_another_key_gives_other_stand_ins(spark):
     assert replaced(spark, [CARD]) != replaced(spark, [CARD], "another key")
 
