@@ -23,6 +23,10 @@ mark, is garbled."""
 LEAST_SEPARATORS = 3
 """A line with so many menu separators, one for every four words at least, is navigation."""
 
+WORDS_PER_PHRASE = 25
+"""Most words of a line for each boilerplate phrase in it. A longer line is text
+that mentions the phrase."""
+
 BOILERPLATE = re.compile(
     r"all rights reserved|licen[sc]ed under|released under the|terms of (use|service)|privacy policy|"
     r"cookie (policy|settings)|use cookies|enable javascript|lorem ipsum|click here to|sign up for our newsletter",
@@ -39,7 +43,8 @@ STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 def line_fails(line: str, words: int) -> bool:
     """Whether a line of so many words is navigation, boilerplate or garbled,
-    or a fragment: under five words without closing punctuation."""
+    or a fragment: under five words without closing punctuation. Boilerplate
+    has a phrase for every ``WORDS_PER_PHRASE`` words at least."""
     separators = len(_SEPARATOR.findall(line))
     if separators >= LEAST_SEPARATORS and 4 * separators >= words:
         return True
@@ -47,7 +52,8 @@ def line_fails(line: str, words: int) -> bool:
         return True
     if words < 5 and not _ENDS.search(line):
         return True
-    return BOILERPLATE.search(line) is not None
+    phrases = sum(1 for _ in BOILERPLATE.finditer(line))
+    return phrases > 0 and words <= WORDS_PER_PHRASE * phrases
 
 
 def repeated_words(words: list[bytes]) -> int:

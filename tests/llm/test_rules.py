@@ -46,6 +46,8 @@ def test_statistics_match_their_definitions(spark):
         ("Read more", True),
         ("Yes.", False),
         ("A heading of a few more words", False),
+        (PROSE * 9 + "Its privacy policy is new. " + PROSE * 9, False),
+        ("By using this site you accept our terms of use. See our privacy policy. " * 5, True),
         ("He said: \"No, not today\".", False),
     ],
 )
@@ -53,6 +55,12 @@ def test_line_rules(line, fails):
     assert rules.line_fails(line, len(line.split())) is fails
 
 
+def test_a_long_single_line_may_mention_boilerplate(spark):
+    article = PROSE * 5 + "The terms of use of the harbour were discussed too. " + PROSE * 5
+    (got,) = judged(spark, [article], with_text=True)
+    assert not got.lost and got.j.cleaned == article.strip()
+
+
 def test_documents_are_judged_by_what_they_lose(spark):
     clean, menu = PROSE * 3, "Home | News | Sport | Contact | About | Help"
     got = judged(spark, [f"{clean}\n{menu}", f"Yes.\n{menu}\n{menu}", clean, None], with_text=True)
