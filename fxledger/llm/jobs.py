@@ -67,9 +67,9 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule.
 
     Site rules come first; ``rule`` names the one that decides. Other pages are
-    blocked if their host looks like spam.
+    blocked if their host or path looks like spam.
     """
-    judged = urls.judge_urls(read_table(spark, root, "pages"), SITE_RULES + urls.SPAM_HOSTS)
+    judged = urls.judge_urls(read_table(spark, root, "pages"), SITE_RULES + urls.SPAM_HOSTS + urls.SPAM_PATHS)
     named = F.when(F.col("rule").isin([r.name for r in SITE_RULES]), F.col("rule"))
     return judged.select("row.page_id", "host", "path", named.alias("rule"), F.coalesce("verdict", F.lit("allow")).alias("verdict"))
 

@@ -20,7 +20,7 @@ WORD = "[a-z0-9]+"
 @dataclass(frozen=True)
 class Rule:
     """``pattern`` is searched in host and path together; ``words`` are words
-    that every fitting address has in full. Rules with a larger ``rank`` win."""
+    that every fitting address has in full, in lower case. Rules with a larger ``rank`` win."""
 
     name: str
     verdict: str
@@ -32,7 +32,7 @@ class Rule:
 def site_rule(verdict: str, host: str, path: str = "/") -> Rule:
     """A rule for a host, its subdomains and all paths that start with ``path``.
     Of several that fit, the longest wins, and any wins over a word rule."""
-    complete = re.findall(WORD, host) + re.findall(WORD + "(?=[^a-z0-9])", path)
+    complete = re.findall(WORD, host) + re.findall(WORD + "(?=[^a-z0-9])", path.lower())
     return Rule(host + path, verdict, rf"^([^/]*\.)?{re.escape(host)}{re.escape(path)}", tuple(complete), 1 + len(host + path))
 
 
@@ -41,14 +41,28 @@ def word_rule(phrase: str) -> Rule:
     return Rule(phrase, "block", rf"^([^/]*[^a-z0-9/])?{re.escape(phrase)}([^a-z0-9]|$)", tuple(re.findall(WORD, phrase)), 0)
 
 
-SPAM_HOSTS = [
-    word_rule(phrase)
-    for phrase in (
-        "ads-track", "adult-x", "casino", "casino-win", "cheap-pills", "free-bets", "payday-loans", "porn",
-        "spam-farm", "viagra", "xxx",
-    )
+def offer_rule(word: str) -> Rule:
+    """Blocks paths that offer what the word names: ``cheap-pills``, ``poker_online``."""
+    offers = "|".join(OFFERS)
+    return Rule(f"/{word}", "block", rf"(?i)/([^/]*[^a-z0-9/])?(({offers})[^a-z0-9/]+{word}|{word}[^a-z0-9/]+({offers}))([^a-z0-9]|$)", (word,), 0)
+
+
+OFFERS = (
+    "best", "bonus", "buy", "chat", "cheap", "dating", "discount", "fast", "free", "instant", "live", "online", "order",
+    "payday", "sale", "sports", "videos", "win",
+)
+GOODS = (
+    "adult", "bet", "bets", "betting", "bingo", "casino", "casinos", "cialis", "escort", "escorts", "gambling", "jackpot",
+    "loan", "loans", "meds", "pills", "poker", "porn", "sex", "slots", "viagra", "xxx",
+)
+SPAM_HOSTS = [word_rule(word) for word in (*GOODS, "ad", "ads", "adserver", "spam")]
+"""Words in the host names of pages that hold advertising, gambling, pills, loans
+or adult content. A site rule can allow a host that only writes about them."""
+SPAM_PATHS = [offer_rule(word) for word in GOODS] + [
+    Rule(f"/{word}/", "block", rf"(?i)/{word}(/|$)", (word,), 0) for word in ("adult", "casino", "casinos", "porn", "xxx")
 ]
-"""Phrases in the host names of pages that hold advertising, gambling, pills or adult content."""
+"""The same on the path, where such a word counts beside an offer, or as a folder
+of its own if it leaves no doubt: news and shops use the other words too."""
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -81,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     rows = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     address = F.concat("host", "path")
     distinct = rows.select(address.alias("address")).distinct()
-    words = distinct.select("address", F.explode(F.array_distinct(F.regexp_extract_all("address", F.lit(WORD), F.lit(0)))).alias("word"))
+    words = distinct.select("address", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("address"), F.lit(WORD), F.lit(0)))).alias("word"))
     fitting = words.join(F.broadcast(_indexed(rules, words)), "word").where(F.regexp_like("address", F.col("pattern")))
     best = fitting.groupBy("address").agg(F.max_by(F.struct("rule", "verdict"), F.struct("rank", "rule")).alias("best"))
     judged = rows.withColumn("address", address).join(best, "address", "left")

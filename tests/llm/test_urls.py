@@ -22,8 +22,8 @@ URLS = [
     ("https://a.com/x/fr/", "a.com", "/x/fr/", None, None),
     ("https://xcom/fr/", "xcom", "/fr/", None, None),
     ("https://casino.example.net/", "casino.example.net", "/", "casino", "block"),
-    ("https://my-free-bets.net?x", "my-free-bets.net", "", "free-bets", "block"),
-    ("https://free.bets.net/", "free.bets.net", "/", None, None),
+    ("https://my-free-bets.net?x", "my-free-bets.net", "", "bets", "block"),
+    ("https://free.bets.net/", "free.bets.net", "/", "bets", "block"),
     ("https://occasino.net/casino/", "occasino.net", "/casino/", None, None),
     ("https://casino.org/", "casino.org", "/", "org/", "allow"),
     ("https://a.com#b://c/d", "a.com", "", None, None),
@@ -45,13 +45,27 @@ def test_rules_decide_by_host_and_path(spark):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_spam_is_known_by_general_words(spark):
+    spam = [
+        "http://cheap-meds.net/", "http://best-pills.com/a", "http://sports-bets.net", "http://www.quick-loans.net/", "http://adult.example.net/",
+        "http://a.net/Buy-Pills/1", "http://a.net/x/poker_online?y", "http://a.net/Casino/", "http://a.net/b/free-sports-bets.html",
+    ]
+    fine = [
+        "http://alphabets.net/", "http://a.net/loans/", "http://a.net/health/pills-and-sleep", "http://a.net/adult-education/", "http://a.net/wiki/Casino_Royale",
+        "http://a.net/online/loans", "http://spamalot.net/free/", "http://a.net/?q=buy-pills",
+    ]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(spam + fine)], "page_id long, url string")
+    judged = urls.judge_urls(pages, urls.SPAM_HOSTS + urls.SPAM_PATHS)
+    assert sorted(r.url for r in judged.where("verdict = 'block'").select("row.url").collect()) == sorted(spam)
+
+
 def test_rules_are_filed_under_their_rarest_word(spark):
     words = spark.createDataFrame([("example",)] * 5 + [("org",)] * 9 + [("es",)] * 2, "word string")
     filed = {r.rule: r.word for r in urls._indexed(SITES, words).collect()}
     assert filed == {"org/": "org", "example.org/es/": "es", "example.org/en/1": "en", "com/fr/": "com"}
 
 
-@pytest.mark.parametrize("rule", SITES + urls.SPAM_HOSTS)
+@pytest.mark.parametrize("rule", SITES + urls.SPAM_HOSTS + urls.SPAM_PATHS)
 def test_a_rule_names_only_words_that_every_fit_has(rule):
     for url, host, path, *_ in URLS:
         if re.search(rule.pattern, host + path):
