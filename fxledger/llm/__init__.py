@@ -11,6 +11,9 @@ Each module holds one operator over a table of documents (or web pages):
 * ``rules``         - cleaning lines, then judging what is left.
 * ``urls``          - allowing and blocking web pages by their address.
 * ``quality``       - a quality score from compressed sizes.
+* ``manifest``      - a Merkle tree over a dataset, and checks against its root.
+* ``passages``      - removing passages that occur more than once.
+* ``spelling``      - leading spelling variants to the usual spelling.
 * ``toxicity``      - a toxicity score that ignores which group is named.
 
 ``jobs`` applies them to the tables in a folder.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.llm import decontaminate, language, lines, mixing, nearcopies, pseudonyms, quality, rules, toxicity, urls
+from fxledger.llm import decontaminate, language, lines, mixing, nearcopies, passages, pseudonyms, quality, rules, toxicity, urls
 from fxledger.llm.text import bounded_sample, fold
 from fxledger.operators.joins import bounded_broadcast
 from fxledger.sources.tables import read_table
@@ -63,6 +63,12 @@ def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the rest."""
+    cut = passages.drop_repeats(read_table(spark, root, "documents"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule.
 

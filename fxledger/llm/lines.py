@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxledger.llm.text import SPACES, row_key
+from fxledger.llm.text import SPACES, lower_ascii, row_key
 from fxledger.session import cut_lineage
 
 WORD_BITS = 64
@@ -22,12 +22,6 @@ KEY = ["_id", "_text"]
 LINE = ["h1", "h2"]
 
 
-def _lower_ascii(value: Column) -> Column:
-    """A-Z in lower case. ``lower`` does just this for pure ASCII, and faster."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.when(F.octet_length(value) == F.length(value), F.lower(value)).otherwise(F.translate(value, upper, upper.lower()))
-
-
 def _split(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
@@ -36,7 +30,7 @@ def _line_hashes(docs: DataFrame, least_chars: int) -> DataFrame:
     """A row for each line long enough to count, with the document's row key."""
     lines = docs.where("doc_id is not null").select(*row_key(), "doc_id", F.posexplode(_split("text")).alias("pos", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(SPACES))).where(F.length("line") >= least_chars)
-    key = trimmed.withColumn("line", _lower_ascii(F.col("line")))
+    key = trimmed.withColumn("line", lower_ascii(F.col("line")))
     return key.select(*KEY, "doc_id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 

@@ -18,6 +18,12 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
     ]
 
 
+def lower_ascii(value: Column) -> Column:
+    """A-Z in lower case. ``lower`` does just this for pure ASCII, and faster."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(value) == F.length(value), F.lower(value)).otherwise(F.translate(value, upper, upper.lower()))
+
+
 def fold(column: str, folds: int) -> Column:
     """Fold number of an id: the CRC-32 of its decimal text, modulo ``folds``;
     null for a missing id."""
