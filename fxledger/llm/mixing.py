@@ -88,6 +88,9 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5, m
     """Each document as ``row``, with ``size`` in words, its source's
     ``source_size`` and ``target``, and ``repeats``: how often the mix takes it.
 
+    Within a source each document is taken equally often or once more. So a source
+    may miss its target where one document holds most of its words.
+
     The mix holds ``share`` times all words. ``weights`` (source, weight) says
     how sources share it; without it, sources in code point order, null last,
     weigh 3, 1, 2, repeating. Reruns with the same ``seed`` agree. Documents
