@@ -1,15 +1,11 @@
-import os
 import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path[:0] = [str(Path(__file__).resolve().parent), str(Path(__file__).resolve().parents[1])]
 
-
-def data_root(scale: str) -> str:
-    """Folder of one scale of the ledger tables; TEST_DATA_DIR must be set."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from compare import data_root
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 
-from conftest import data_root
+from compare import data_root
 from fxledger.operators import mart, messages, rawlog, reports
 from fxledger.plans import storage
 from fxledger.sources.tables import Tables

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from fxledger.operators import activity, estimates, graph, mart
 from fxledger.sources.tables import TXN_SCHEMA, Tables
 

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from fxledger.operators import cursors, ingest
 from fxledger.plans import rawlog, staging
 from fxledger.sources.store import LedgerStore

@@ -110,7 +110,7 @@ def test_first_write_wins(spark, ledger):
 
 
 def test_coverage_from_mart_equals_coverage(spark):
-    from conftest import data_root
+    from compare import data_root
     from fxledger.sources.tables import Tables
 
     for scale in ("sf0.01", "odd"):
@@ -121,7 +121,7 @@ def test_coverage_from_mart_equals_coverage(spark):
 
 
 def test_day_range_equals_full_mart_restricted_and_reaches_the_scan(spark):
-    from conftest import data_root
+    from compare import data_root
     from fxledger.sources.tables import Tables
 
     t = Tables(spark, data_root("sf0.01"))

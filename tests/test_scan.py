@@ -4,8 +4,7 @@ no port) and lives only for the test."""
 
 import uuid
 
-from compare import assert_same_rows
-from conftest import data_root
+from compare import assert_same_rows, data_root
 from fxledger.sources.scan import scan_jdbc, scan_table, write_jdbc
 from fxledger.sources.tables import Tables, table_path
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from fxledger.operators import messages
 from fxledger.session import MB, apply_settings, scale_settings
 from fxledger.sources.tables import Tables

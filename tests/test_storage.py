@@ -5,8 +5,7 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import data_root
+from compare import assert_same_rows, data_root
 from fxledger.plans import storage
 from fxledger.plans.sql import statement
 from fxledger.session import fresh_folder
