@@ -130,12 +130,18 @@ def aggregate_metrics(converted: DataFrame) -> DataFrame:
     Partial aggregation runs before the shuffle, so a currency holding half of
     all rows still reaches the final stage as one partial row per task.
     """
-    agg = converted.groupBy("day", "currency_code").agg(
-        F.sum("base_amount").alias("_sum"),
-        F.count(F.lit(1)).alias("cnt_transactions"),
-        F.count_distinct("account_number_from").alias("cnt_accounts_make_transactions"),
+    return mart_measures(
+        converted.groupBy("day", "currency_code").agg(
+            F.sum("base_amount").alias("_sum"),
+            F.count(F.lit(1)).alias("cnt_transactions"),
+            F.count_distinct("account_number_from").alias("cnt_accounts_make_transactions"),
+        )
     )
-    return agg.select(
+
+
+def mart_measures(sums: DataFrame) -> DataFrame:
+    """Mart rows from exact sums: amounts are rounded only here."""
+    return sums.select(
         F.col("day").alias("date_update"),
         F.col("currency_code").alias("currency_from"),
         round_money(F.col("_sum")).alias("amount_total"),

@@ -11,6 +11,7 @@ result does not re-read the table it was appended to.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,9 @@ class StageResult:
     rejected: DataFrame
 
 
-def _stage(store: LedgerStore, object_type: str, start=None, end=None) -> StageResult:
+def _stage(
+    store: LedgerStore, object_type: str, start=None, end=None, announce: Callable[[DataFrame], None] | None = None
+) -> StageResult:
     raw = store.read("raw_log", start, end)
     # Files of an append still running become visible one by one. Taking only
     # ids known to be landed keeps a cursor from passing rows not visible yet.
@@ -68,6 +71,8 @@ def _stage(store: LedgerStore, object_type: str, start=None, end=None) -> StageR
     rejected = messages.rejects(checked)
     new = not_staged(parsed, store.read(table)).select(*columns).checkpoint()
     rejected = rejected.join(store.read("quarantine").select("id"), "id", "left_anti").checkpoint()
+    if announce:
+        announce(new)
     store.append(table, new)
     store.append("quarantine", rejected)
     advances = cur.cursor_advances(checked, cursors, start, end)
@@ -75,10 +80,16 @@ def _stage(store: LedgerStore, object_type: str, start=None, end=None) -> StageR
     return StageResult(new, rejected)
 
 
-def stage_transactions_into(store: LedgerStore, start=None, end=None) -> StageResult:
+def stage_transactions_into(
+    store: LedgerStore, start=None, end=None, announce: Callable[[DataFrame], None] | None = None
+) -> StageResult:
     """Stage new transaction messages of each arrival day (all, or
-    ``start..end``) after that day's cursor."""
-    return _stage(store, messages.TRANSACTION, start, end)
+    ``start..end``) after that day's cursor.
+
+    ``announce`` is given the new rows before they are stored, so that a job
+    that follows the table can note them first. After a crash in between, the
+    next run announces again those that are not stored yet."""
+    return _stage(store, messages.TRANSACTION, start, end, announce)
 
 
 def stage_rates_into(store: LedgerStore, start=None, end=None) -> StageResult:
@@ -163,41 +174,41 @@ STAGING_TABLES = ["raw_log", "load_cursors", "pay_txn", "pay_rate"]
 MART_TABLES = ["pay_txn", "pay_rate", "mart_published"]
 
 
-def _store(spark: SparkSession, root: str, label: str, names: list[str]) -> LedgerStore:
+def open_store(spark: SparkSession, root: str, label: str, names: list[str]) -> LedgerStore:
     """A fresh store reading the input tables under ``root`` in place."""
     return LedgerStore(spark, fresh_folder(spark, label)).based_on(root, names)
 
 
 def stage_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Rows staged by one daily transaction staging run over ``root``."""
-    return stage_transactions_into(_store(spark, root, "stage-transactions", STAGING_TABLES)).staged
+    return stage_transactions_into(open_store(spark, root, "stage-transactions", STAGING_TABLES)).staged
 
 
 def stage_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rows staged by one daily rate staging run over ``root``."""
-    return stage_rates_into(_store(spark, root, "stage-rates", STAGING_TABLES)).staged
+    return stage_rates_into(open_store(spark, root, "stage-rates", STAGING_TABLES)).staged
 
 
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Mart rows inserted by one publishing run over ``root``."""
-    return load_metrics_into(_store(spark, root, "load-metrics", MART_TABLES)).inserted
+    return load_metrics_into(open_store(spark, root, "load-metrics", MART_TABLES)).inserted
 
 
 def publish_with_cross_rates(spark: SparkSession, root: str) -> DataFrame:
     """Mart rows inserted by a run that derives missing rates through the
     second quote currency."""
-    return load_metrics_into(_store(spark, root, "publish-cross", MART_TABLES), derive_rates=True).inserted
+    return load_metrics_into(open_store(spark, root, "publish-cross", MART_TABLES), derive_rates=True).inserted
 
 
 def stream_to_mart(spark: SparkSession, root: str) -> DataFrame:
     """Mart rows inserted by landing the stream records, staging and publishing."""
-    store = _store(spark, root, "stream-to-mart", STAGING_TABLES + ["mart_published"])
+    store = open_store(spark, root, "stream-to-mart", STAGING_TABLES + ["mart_published"])
     return land_and_publish_into(store, read_table(spark, root, "bus_records")).inserted
 
 
 def append_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The whole mart after one publishing run over ``root``."""
-    store = _store(spark, root, "append-metrics", MART_TABLES)
+    store = open_store(spark, root, "append-metrics", MART_TABLES)
     load_metrics_into(store)
     return store.read("mart")
 
@@ -212,12 +223,12 @@ def rebuild_metrics(spark: SparkSession, root: str) -> DataFrame:
 def backfill(spark: SparkSession, root: str) -> DataFrame:
     """Mart rows inserted by staging every arrival day and then publishing."""
     names = STAGING_TABLES + ["mart_published"]
-    return backfill_into(_store(spark, root, "backfill", names)).inserted
+    return backfill_into(open_store(spark, root, "backfill", names)).inserted
 
 
 def upsert_cursors(spark: SparkSession, root: str) -> DataFrame:
     """Cursor table after staging every arrival day of both types."""
-    store = _store(spark, root, "upsert-cursors", STAGING_TABLES)
+    store = open_store(spark, root, "upsert-cursors", STAGING_TABLES)
     stage_transactions_into(store)
     stage_rates_into(store)
     final = store.read_cursors()

@@ -102,7 +102,7 @@ class LedgerStore:
             return None
         return read_table(self.spark, self.base, input_name)
 
-    def _own_rows(self, name: str, start=None, end=None) -> DataFrame:
+    def _own_rows(self, name: str, start=None, end=None, days: list | None = None) -> DataFrame:
         schema = STORE_SCHEMAS.get(name)
         reader = self.spark.read.schema(stored_schema(name)) if name in DAY_FOLDERS else self.spark.read
         try:
@@ -115,17 +115,52 @@ class LedgerStore:
             return df
         if name in DAY_FOLDERS and not (start is None and end is None):
             df = df.where(day_range(F.col(DAY_FOLDERS[name][0]).cast("timestamp_ntz"), start, end))
+        if name in DAY_FOLDERS and days is not None:
+            df = df.where(F.col(DAY_FOLDERS[name][0]).isin(days))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
-    def read(self, name: str, start=None, end=None) -> DataFrame:
+    def rows(self, name: str, schema) -> DataFrame:
+        """A table that only one job uses, with the schema that it names; empty
+        before the first write."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def write_snapshot(self, name: str, state: DataFrame, version: int) -> None:
+        """Store ``state`` as the given version of a small table.
+
+        Two folders take turns, so the version before stays readable until this
+        one is complete, and the number of files never grows. Writing a version
+        again replaces it.
+        """
+        held = state.withColumn("_held", F.lit(True))
+        mark = self.spark.range(1).select(F.lit(False).alias("_held"))  # keeps the version of an empty state
+        rows = held.unionByName(mark, allowMissingColumns=True).withColumn("_version", F.lit(version).cast("bigint"))
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/slot={version % 2}")
+
+    def read_snapshot(self, name: str, before: int | None = None) -> tuple[int, DataFrame] | None:
+        """The newest version of a small table, or the newest one below
+        ``before``, with its number; None if there is none."""
+        try:
+            rows = self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return None
+        wanted = rows if before is None else rows.where(F.col("_version") < before)
+        version = wanted.agg(F.max("_version")).first()[0]
+        if version is None:
+            return None
+        return version, rows.where((F.col("_version") == version) & F.col("_held")).drop("_held", "_version", "slot")
+
+    def read(self, name: str, start=None, end=None, days: list | None = None) -> DataFrame:
         """Read a table: base rows, if any, plus this store's rows. A table
         never written reads as empty.
 
-        A caller that needs only the days ``start..end`` of a table stored by
-        day names them, and other days' folders are not opened. Base rows of
-        other days may still be among the result.
+        A caller that needs only the days ``start..end`` or ``days`` of a table
+        stored by day names them, and other days' folders are not opened. Base
+        rows of other days may still be among the result.
         """
-        own = self._own_rows(name, start, end)
+        own = self._own_rows(name, start, end, days)
         base = self._base_rows(name)
         return own if base is None else base.unionByName(own)
 
