@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fxledger.operators import cursors, ingest, messages, rawlog
-from fxledger.session import fresh_folder
+from fxledger.operators import cursors, ingest, messages, positions, rawlog
+from fxledger.session import cut_lineage, fresh_folder
 from fxledger.sources.scan import scan_table as scan
 from fxledger.sources.store import LedgerStore
 from fxledger.sources.tables import RAW_COLUMNS, Tables, table_path
@@ -41,24 +42,45 @@ def assign_ingest_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landed_so_far(store: LedgerStore) -> tuple[int, DataFrame]:
+    """The highest ingest id of the store's raw log and its offset ranges.
+
+    Both are kept beside the log, so the log itself is read only before the first
+    batch, and after a crash: then just the days that the broken batch wrote to.
+    """
+    found = store.landing()
+    if found is None:
+        raw = store.read("raw_log")
+        last, ranges = ingest.max_ingest_id(raw), cut_lineage(positions.offset_ranges(raw))
+        store.set_landing(last, [], ranges)
+        return last, ranges
+    last, days, ranges = found
+    if days:
+        late = cut_lineage(store.read("raw_log", min(days), max(days), days).where(F.col("id") > last).select("id", *ingest.POSITION))
+        last = ingest.max_ingest_id(late, last)
+        ranges = cut_lineage(positions.merged(ranges.unionByName(positions.offset_ranges(late))))
+    return last, ranges
+
+
 def land_batch(store: LedgerStore, records: DataFrame) -> DataFrame:
     """Append every not-yet-landed record of ``records`` to the store's raw
     log with fresh ingest ids; returns the rows appended.
 
-    Safe to rerun: positions already in the log are dropped first. The
-    high-water mark of ingest ids is written after the rows, so after a crash
-    it can only lag, which widens the next id scan but never reuses an id.
+    Safe to rerun: positions already in the log are dropped first. The days that
+    a batch will write to are noted before its rows are written, and its offsets
+    and ids after them. So a batch that broke off is found and completed by the
+    next one, and staging leaves it until it is complete.
     """
-    raw = store.read("raw_log")
-    new = ingest.drop_replayed(records, raw)
-    mark = store.ingest_mark()
-    last = ingest.max_ingest_id(raw, mark or 0)
-    if mark is None:  # so that staging leaves this batch until it is complete
-        store.set_ingest_mark(last)
+    last, ranges = landed_so_far(store)
+    new = positions.outside(records.dropDuplicates(ingest.POSITION), ranges)
     numbered = ingest.assign_ingest_ids(new, last)
     landed = messages.extract_envelope(numbered, keep=["id"]).select(*RAW_COLUMNS).checkpoint()
-    store.append("raw_log", landed)
-    store.set_ingest_mark(ingest.max_ingest_id(landed, last))
+    days = [r.day for r in landed.select(F.to_date("msg_dttm").alias("day")).distinct().collect()]
+    if days:
+        store.set_landing(last, days, ranges)
+        store.append("raw_log", landed)
+        ranges = positions.merged(ranges.unionByName(positions.offset_ranges(landed)))
+    store.set_landing(ingest.max_ingest_id(landed, last), [], cut_lineage(ranges))
     return landed
 
 

@@ -52,9 +52,9 @@ def _stage(
     raw = store.read("raw_log", start, end)
     # Files of an append still running become visible one by one. Taking only
     # ids known to be landed keeps a cursor from passing rows not visible yet.
-    landed = store.ingest_mark()
+    landed = store.landing()
     if landed is not None:
-        raw = raw.where(F.col("id") <= landed)
+        raw = raw.where(F.col("id") <= landed[0])
     cursors = store.read_cursors()
     sliced = cur.incremental_slice(raw, cursors, object_type, start, end).withColumn(
         "object_type", F.lit(object_type)

@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql import types as T
 
 from fxledger.functions.values import day_range
+from fxledger.session import cut_lineage
 from fxledger.sources.layout import clustered
 from fxledger.sources.tables import SCHEMAS, read_table
 
@@ -40,19 +41,10 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-POSITION_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-])
-
 STORE_SCHEMAS = {
     **SCHEMAS,
     "mart": SCHEMAS["mart_published"],
     "quarantine": QUARANTINE_SCHEMA,
-    "stream_positions": POSITION_SCHEMA,
-    "stream_rates": SCHEMAS["pay_rate"],
-    "stream_txn": T.StructType(list(SCHEMAS["pay_txn"].fields) + [T.StructField("day", T.DateType())]),
 }
 
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -150,7 +142,8 @@ class LedgerStore:
         version = wanted.agg(F.max("_version")).first()[0]
         if version is None:
             return None
-        return version, rows.where((F.col("_version") == version) & F.col("_held")).drop("_held", "_version", "slot")
+        # copied out, as a later version will replace the files that hold it
+        return version, cut_lineage(rows.where((F.col("_version") == version) & F.col("_held")).drop("_held", "_version", "slot"))
 
     def read(self, name: str, start=None, end=None, days: list | None = None) -> DataFrame:
         """Read a table: base rows, if any, plus this store's rows. A table
@@ -215,19 +208,22 @@ class LedgerStore:
             .parquet(self.path("load_cursors"))
         )
 
-    def ingest_mark(self) -> int | None:
-        """Highest ingest id known to be landed; None when none is recorded."""
-        try:
-            value = self.spark.read.parquet(self.path("ingest_mark")).agg(F.max("last_id")).first()[0]
-        except AnalysisException:
+    def landing(self) -> tuple[int, list, DataFrame] | None:
+        """How far the raw log is known to be landed: the highest ingest id, the
+        arrival days that an unfinished batch may have written to, and the ranges
+        of stream offsets (topic, partition, first, last). None before the first
+        batch."""
+        found = self.read_snapshot("landed")
+        if found is None:
             return None
-        return value
-
-    def set_ingest_mark(self, last_id: int) -> None:
-        """Record ``last_id`` as landed; the mark only ever grows."""
-        self.spark.range(1).select(F.lit(last_id).cast("bigint").alias("last_id")).write.mode(
-            "append"
-        ).parquet(self.path("ingest_mark"))
+        mark = found[1].where("last_id is not null").first()
+        return mark.last_id, list(mark.writing), found[1].where("last_id is null").drop("last_id", "writing")
+
+    def set_landing(self, last_id: int, writing: list, ranges: DataFrame) -> None:
+        """Replace what ``landing`` returns."""
+        found = self.read_snapshot("landed")
+        mark = self.spark.createDataFrame([(last_id, writing)], "last_id long, writing array<date>")
+        self.write_snapshot("landed", ranges.unionByName(mark, allowMissingColumns=True), found[0] + 1 if found else 0)
 
     def seed(self, source_root: str, names: list[str]) -> "LedgerStore":
         """Start this ledger from copies of tables under ``source_root``."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import data_root
 from fxledger.operators import cursors, ingest
+from fxledger.operators.positions import no_ranges
 from fxledger.plans import rawlog, staging
 from fxledger.sources.store import LedgerStore
 from fxledger.sources.tables import CURSOR_SCHEMA, RAW_SCHEMA, Tables
@@ -119,11 +120,11 @@ def test_half_visible_append_is_staged_once_complete(spark):
     rows = [(i, None, "TRANSACTION", "not a message", "transactions", 0, i, TS) for i in (1, 2, 3)]
     part = [spark.createDataFrame([r], RAW_SCHEMA) for r in rows]
     store.append("raw_log", part[0])
-    store.set_ingest_mark(1)
+    store.set_landing(1, [], no_ranges(spark))
     store.append("raw_log", part[2])  # visible before row 2, which belongs to the same append
     assert [r.id for r in staging.stage_transactions_into(store).rejected.collect()] == [1]
     store.append("raw_log", part[1])
-    store.set_ingest_mark(3)
+    store.set_landing(3, [], no_ranges(spark))
     assert sorted(r.id for r in staging.stage_transactions_into(store).rejected.collect()) == [2, 3]
 
 
