@@ -20,6 +20,34 @@ def approx_distinct_senders(latest: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+SKETCH_BITS = 16
+"""Sketches of 2**16 cells miss the true count by 0.4% on average."""
+
+
+def sender_summaries(latest: DataFrame) -> DataFrame:
+    """A sketch of the senders of each day and currency, at most 64 KB each."""
+    return latest.groupBy("day", "currency_code").agg(F.hll_sketch_agg("account_number_from", SKETCH_BITS).alias("senders"))
+
+
+def united(summaries: DataFrame, *by: str) -> DataFrame:
+    """Summaries that belong together as one. A sender in several counts once."""
+    return summaries.groupBy(*by).agg(F.hll_union_agg("senders").alias("senders"))
+
+
+def active_senders(summaries: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Estimated distinct senders in the ``span_days`` calendar days that end with
+    each day that has a summary, per currency and, with a null currency, overall."""
+    summaries = cut_lineage(summaries)
+    spread = summaries.withColumn("span_days", F.explode(F.array(*map(F.lit, spans))))
+    spread = spread.withColumn("day", F.explode(F.sequence("day", F.date_add("day", F.col("span_days") - 1))))
+    windows = united(spread.join(summaries.select("day").distinct(), "day"), "day", "span_days", "currency_code")
+    windows = cut_lineage(windows)
+    overall = united(windows, "day", "span_days").withColumn("currency_code", F.lit(None).cast("long"))
+    return windows.unionByName(overall).select(
+        "day", "span_days", "currency_code", F.hll_sketch_estimate("senders").alias("approx_senders")
+    )
+
+
 def amount_quantiles(latest: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amounts per currency,
     in the source currency."""

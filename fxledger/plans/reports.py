@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.operators import activity, changes, estimates, graph, lineage, mart, rates, reports
+from fxledger.operators import activity, causes, changes, estimates, graph, lineage, mart, projection, rates, reports
 from fxledger.sources.tables import Tables
 
 
@@ -214,6 +214,22 @@ def turnover_maturity(spark: SparkSession, root: str) -> DataFrame:
     return changes.turnover_maturity(mart.eligible_transactions(t.pay_txn), mart.daily_rates(t.pay_rate))
 
 
+def turnover_projection(spark: SparkSession, root: str) -> DataFrame:
+    """What each business day's turnover was expected to become while late rows
+    were still arriving."""
+    return projection.turnover_projection(turnover_maturity(spark, root))
+
+
+def turnover_projection_errors(spark: SparkSession, root: str) -> DataFrame:
+    """How far those expectations were off, per day of waiting."""
+    return projection.projection_errors(turnover_projection(spark, root))
+
+
+def turnover_change_causes(spark: SparkSession, root: str) -> DataFrame:
+    """The currencies, countries and types that caused each day's change in turnover."""
+    return causes.turnover_change_causes(_converted(spark, root))
+
+
 def message_lineage(spark: SparkSession, root: str) -> DataFrame:
     """What became of every landed message on its way to the mart."""
     t = Tables(spark, root)
