@@ -2,8 +2,9 @@
 
 A keyed Feistel network permutes each value among the values of its form: a
 card number becomes another valid card number, a date another date of its era.
-Equal values get equal stand-ins in every document, so records stay linked,
-and without the key nobody can tell which value stood there.
+Equal values get equal stand-ins in every document, however their digits are
+grouped, so records stay linked. Without the key nobody can tell which value
+stood there.
 
 Everything is built from Spark SQL functions.
 """
@@ -25,6 +26,9 @@ NATIONAL_PHONE = (
 """Numbers without a country code: an area code in brackets, groups of 3, 3 and 4
 digits, or a leading 0 and nine digits at least. Digits without any of these
 could be any number and are left."""
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+"""Country codes have one digit (1, 7), two, or three."""
+TRUNK_CODE = r"^(?:0+|[18](?=\d{10}$))"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DOT_OR_SLASH_DATE = r"(?<![\d./])\d{2}(?:\.\d{2}\.|/\d{2}/)\d{4}(?![\d/])"
@@ -96,10 +100,34 @@ def _check_digit(digits: Column) -> Column:
     return F.filter(candidates, lambda d: F.call_function("luhn_check", F.concat(digits, d)))[0]
 
 
+def _in_form_of(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in order by those in ``digits``."""
+    parts = F.split(value, r"\d", -1)
+    return F.concat_ws("", F.flatten(F.zip_with(parts, F.split(digits, ""), lambda gap, digit: F.array(gap, digit))))
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
 def _card(value: Column, key: str) -> Column:
-    plain = F.regexp_replace(value, "[ -]", "")
-    body = permute_characters(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    return F.when(F.call_function("luhn_check", plain), F.concat(body, _check_digit(F.regexp_replace(body, "[ -]", ""))))
+    plain = _digits(value)
+    body = permute_characters(F.substr(plain, F.lit(1), F.length(plain) - 1), key)
+    return F.when(F.call_function("luhn_check", plain), _in_form_of(value, F.concat(body, _check_digit(body))))
+
+
+def _phone(value: Column, kept: str, key: str) -> Column:
+    """A phone number of the same form; the leading digits ``kept`` stay."""
+    plain = _digits(value)
+    first = F.regexp_extract(plain, kept, 0)
+    return _in_form_of(value, F.concat(first, permute_characters(F.substr(plain, F.length(first) + 1), key)))
+
+
+def _name(value: Column, key: str) -> Column:
+    """The name of an e-mail address. Case doesn't tell people apart, so it
+    only decides how the stand-in is written."""
+    letters = F.zip_with(F.split(value, ""), F.split(permute_characters(F.lower(value), key), ""), lambda old, new: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new))
+    return F.array_join(letters, "")
 
 
 def _mark_cards_among(numbers: Column) -> Column:
@@ -139,19 +167,17 @@ def stand_in(value: Column, key: str) -> Column:
     fails its form's check: a card's check digit, an address part over 255, a
     day that no calendar has, a social security number never issued. A date with
     slashes is read with the month first only if no day-first reading exists."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
-    trunk = F.regexp_extract(value, r"^(\(?0+|[18](?=\D))", 0)
     name = F.substring_index(value, "@", 1)
     issued = ~value.rlike("^(000|666|9)|-00-|-0000$")
     return (
-        F.when(value.contains("@"), F.concat(permute_characters(name, key), F.substr(value, F.length(name) + 1)))
-        .when(value.startswith("+"), F.concat(country, permute_characters(F.substr(value, F.length(country) + 1), key)))
+        F.when(value.contains("@"), F.concat(_name(name, key), F.substr(value, F.length(name) + 1)))
+        .when(value.startswith("+"), _phone(value, COUNTRY_CODE, key))
         .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, "yyyy-MM-dd", key))
         .when(value.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
         .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.coalesce(_date(value, "dd/MM/yyyy", key), _date(value, "MM/dd/yyyy", key)))
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), F.when(issued, permute_characters(value, key)))
-        .when(value.rlike(f"^(?:{NATIONAL_PHONE})$"), F.concat(trunk, permute_characters(F.substr(value, F.length(trunk) + 1), key)))
+        .when(value.rlike(f"^(?:{NATIONAL_PHONE})$"), _phone(value, TRUNK_CODE, key))
         .otherwise(_card(value, key))
     )
 

@@ -128,3 +128,20 @@ def test_clashing_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, CARD, "kept")], "doc_id long, text string, found string")
     assert pseudonyms.pseudonymise(docs, KEY).first().row.found == "kept"
     assert pseudonyms.pseudonymise(docs.limit(0), KEY).count() == 0
+
+
+@pytest.mark.parametrize("forms", [
+    ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+    ["+49 170 1234567", "+49-170-123-4567", "+491701234567"],
+    ["(212) 555-0143", "212-555-0143", "212 555 0143"],
+    ["Jane.Doe@x.org", "jane.doe@x.org", "JANE.DOE@x.org"],
+], ids=["card", "phone", "national phone", "e-mail"])
+def test_a_value_is_linked_however_it_is_written(spark, forms):
+    """The values are made up."""
+    docs = spark.createDataFrame([(i, f"see {value} there") for i, value in enumerate(forms)], "doc_id long, text string")
+    new = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("row.doc_id").collect()]
+    plain = {"".join(c for c in text.lower() if c.isalnum()) for text in new}
+    assert len(plain) == 1
+    for old, text in zip(forms, new):
+        assert old not in text
+        assert [c if not c.isalnum() else c.isdigit() for c in f"see {old} there"] == [c if not c.isalnum() else c.isdigit() for c in text]
