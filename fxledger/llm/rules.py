@@ -7,6 +7,7 @@ it loses too much of its text that way.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 
 import pyarrow as pa
@@ -29,18 +30,32 @@ that mentions the phrase."""
 
 BOILERPLATE = re.compile(
     r"all rights reserved|licen[sc]ed under|released under the|terms of (use|service)|privacy policy|"
-    r"cookie (policy|settings)|use cookies|enable javascript|lorem ipsum|click here to|sign up for our newsletter",
+    r"cookie (policy|settings)|use cookies|enable javascript|lorem ipsum|click here to|sign up for our newsletter|"
+    r"alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|verwendet cookies|newsletter abonnieren|"
+    r"tous droits réservés|politique de confidentialité|conditions d['’]utilisation|utilise des cookies|"
+    r"todos los derechos reservados|política de privacidad|(términos|condiciones) de uso|utiliza cookies",
     re.IGNORECASE,
 )
 _SEPARATOR = re.compile(r"[|»›•]")
-_PUNCTUATION = re.compile(r"[^\w\s]")
-_ENDS = re.compile(r"[.!?…。！？:;\"'”’)\]]$")
+_OTHER = re.compile(r"[^\w\s]")
+_ENDS = re.compile(r"[.!?…。！？।॥؟۔:;\"'”’)\]]$")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+"""Letters of scripts that put no spaces between words: Thai, Lao, Burmese,
+Khmer, Japanese and Chinese."""
+LEAST_UNSPACED = 12
+"""So many of these letters make a line more than a fragment."""
 
 _SPACES = SPACES.encode()
 _SYMBOLS = b"#*$%&|<>"
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_words_kept"]
 
 
+def _punctuation(line: str) -> int:
+    """Punctuation marks, symbols and control characters. Vowel signs, accents and
+    joiners that are characters of their own belong to their letters."""
+    return sum(unicodedata.category(c) not in ("Mn", "Mc", "Me", "Cf") for c in _OTHER.findall(line))
+
+
 def line_fails(line: str, words: int) -> bool:
     """Whether a line of so many words is navigation, boilerplate or garbled,
     or a fragment: under five words without closing punctuation. Boilerplate
@@ -48,9 +63,9 @@ def line_fails(line: str, words: int) -> bool:
     separators = len(_SEPARATOR.findall(line))
     if separators >= LEAST_SEPARATORS and 4 * separators >= words:
         return True
-    if len(_PUNCTUATION.findall(line)) > 1 + SYMBOL_SHARE * len(line):
+    if _punctuation(line) > 1 + SYMBOL_SHARE * len(line):
         return True
-    if words < 5 and not _ENDS.search(line):
+    if words < 5 and not _ENDS.search(line) and len(_UNSPACED.findall(line)) < LEAST_UNSPACED:
         return True
     phrases = sum(1 for _ in BOILERPLATE.finditer(line))
     return phrases > 0 and words <= WORDS_PER_PHRASE * phrases

@@ -66,3 +66,26 @@ def test_documents_are_judged_by_what_they_lose(spark):
     got = judged(spark, [f"{clean}\n{menu}", f"Yes.\n{menu}\n{menu}", clean, None], with_text=True)
     assert [r.lost for r in got] == [False, True, False, False]
     assert [r.j.cleaned for r in got] == [clean.strip(), "Yes.", clean.strip(), ""]
+
+
+CLEAN = {
+    "Hindi": "बच्चे सुबह बगीचे में खेलते हैं और शाम को घर लौटकर किताबें पढ़ते हैं",
+    "Bengali": "ছেলেমেয়েরা সকালে বাগানে খেলে এবং সন্ধ্যায় বাড়ি ফিরে বই পড়ে",
+    "Tamil": "குழந்தைகள் காலையில் தோட்டத்தில் விளையாடி மாலையில் வீடு திரும்புகிறார்கள்",
+    "Thai": "เด็กๆเล่นในสวนตอนเช้าแล้วกลับบ้านไปอ่านหนังสือในตอนเย็น",
+    "Arabic": "يلعب الأطفال في الحديقة صباحا ثم يعودون إلى البيت مساء",
+    "Chinese": "孩子们早上在花园里玩耍，晚上回家读书，周末去看望祖父母",
+}
+
+
+@pytest.mark.parametrize("language", CLEAN)
+def test_clean_lines_stay_in_every_script(language):
+    line = CLEAN[language]
+    assert not rules.line_fails(line, len(line.split()))
+    garbled = "".join(c + "#~" for c in line)
+    assert rules.line_fails(garbled, len(garbled.split()))
+
+
+@pytest.mark.parametrize("line", ["Alle Rechte vorbehalten bei der Stadt.", "Tous droits réservés, la ville et ses amis.", "Todos los derechos reservados por la ciudad."])
+def test_boilerplate_of_other_languages_fails(line):
+    assert rules.line_fails(line, len(line.split()))
