@@ -31,6 +31,8 @@ ITEMS_PER_PASS = 20_000
 """Passages compared at a time. More are handled in further passes over the
 documents, so the index shipped to the executors stays some tens of MB."""
 BLOCK = 1 << 14
+PAIRS = 1 << 20
+"""Fingerprint pairs looked at together, which bounds a task's memory."""
 TABLE_BITS = 20
 
 _WORD = re.compile(r"\w+")
@@ -74,6 +76,11 @@ class HammingIndex:
 
     def within(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (position in ``queries``, position in the index), each once."""
+        step = max(1, PAIRS // max(1, len(self.fingerprints)))
+        parts = [self._within(queries[i : i + step]) + [[i], [0]] for i in range(0, len(queries), step)]
+        return tuple(np.concatenate(parts, axis=1)) if parts else (np.empty(0, np.int64), np.empty(0, np.int64))
+
+    def _within(self, queries: np.ndarray) -> np.ndarray:
         found = []
         for (shift, mask), (order, starts) in zip(self.blocks, self.lists):
             values = ((queries >> shift) & mask).astype(np.int64)
@@ -84,7 +91,7 @@ class HammingIndex:
             near = np.bitwise_count(queries[query] ^ self.fingerprints[item]) <= self.radius
             found.append(query[near] * len(self.fingerprints) + item[near])
         pairs = np.unique(np.concatenate(found))
-        return np.divmod(pairs, len(self.fingerprints))
+        return np.array(np.divmod(pairs, max(1, len(self.fingerprints))))
 
 
 class PassageIndex:
