@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.operators import activity, causes, changes, estimates, graph, lineage, mart, projection, rates, reports
+from fxledger.operators import activity, causes, changes, estimates, graph, lineage, mart, projection, rates, repeats, reports
 from fxledger.sources.tables import Tables
 
 
@@ -230,6 +230,11 @@ def turnover_change_causes(spark: SparkSession, root: str) -> DataFrame:
     return causes.turnover_change_causes(_converted(spark, root))
 
 
+def repeated_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments made again within a day under another operation id."""
+    return repeats.repeated_payments(_latest(spark, root))
+
+
 def message_lineage(spark: SparkSession, root: str) -> DataFrame:
     """What became of every landed message on its way to the mart."""
     t = Tables(spark, root)
