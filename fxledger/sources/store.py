@@ -131,19 +131,21 @@ class LedgerStore:
         rows = held.unionByName(mark, allowMissingColumns=True).withColumn("_version", F.lit(version).cast("bigint"))
         rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/slot={version % 2}")
 
-    def read_snapshot(self, name: str, before: int | None = None) -> tuple[int, DataFrame] | None:
-        """The newest version of a small table, or the newest one below
-        ``before``, with its number; None if there is none."""
+    def _newest(self, name: str, before: int | None = None) -> tuple[int, DataFrame] | None:
         try:
             rows = self.spark.read.parquet(self.path(name))
         except AnalysisException:
             return None
         wanted = rows if before is None else rows.where(F.col("_version") < before)
         version = wanted.agg(F.max("_version")).first()[0]
-        if version is None:
-            return None
+        return None if version is None else (version, rows.where((F.col("_version") == version) & F.col("_held")))
+
+    def read_snapshot(self, name: str, before: int | None = None) -> tuple[int, DataFrame] | None:
+        """The newest version of a small table, or the newest one below
+        ``before``, with its number; None if there is none."""
+        found = self._newest(name, before)
         # copied out, as a later version will replace the files that hold it
-        return version, cut_lineage(rows.where((F.col("_version") == version) & F.col("_held")).drop("_held", "_version", "slot"))
+        return found and (found[0], cut_lineage(found[1].drop("_held", "_version", "slot")))
 
     def read(self, name: str, start=None, end=None, days: list | None = None) -> DataFrame:
         """Read a table: base rows, if any, plus this store's rows. A table
@@ -221,7 +223,7 @@ class LedgerStore:
 
     def set_landing(self, last_id: int, writing: list, ranges: DataFrame) -> None:
         """Replace what ``landing`` returns."""
-        found = self.read_snapshot("landed")
+        found = self._newest("landed")
         mark = self.spark.createDataFrame([(last_id, writing)], "last_id long, writing array<date>")
         self.write_snapshot("landed", ranges.unionByName(mark, allowMissingColumns=True), found[0] + 1 if found else 0)
 
