@@ -72,6 +72,12 @@ def strict_t_timestamp(text: Column) -> Column:
     return F.when(text.rlike(STRICT_T_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def cut_timestamp(text: Column) -> Column:
+    """Timestamp from text that has the strict form once one space is read as the
+    'T' and a fraction of a second is cut off."""
+    return strict_t_timestamp(F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?\z", "$1T$2"))
+
+
 def lenient_timestamp(text: Column) -> Column:
     """Timestamp from date-and-time text, 'T' or space, optional fraction."""
     return F.when(text.rlike(LENIENT_PATTERN), text.try_cast("timestamp_ntz"))

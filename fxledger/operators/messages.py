@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.values import (
+    cut_timestamp,
     decimal_text,
     is_json_string,
     json_kind,
@@ -37,10 +38,15 @@ def with_message(df: DataFrame, text: Column, name: str = "_v") -> DataFrame:
     it and read the parsed value, instead of being pushed beneath the parse
     and parsing the text again for every rule.
 
+    Of a repeated key the last value counts, as in most JSON parsers. Spark's own
+    parser refuses such a text unless the session allows it, so this sets
+    ``spark.sql.variant.allowDuplicateKeys`` on the session.
+
     The parser stops after the first value and ignores what follows. So the
     text is read as the first of two array elements: only if the second is
     found in its place was the message all there is. Otherwise it is NULL.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     closed = F.concat(F.lit("["), text, F.lit(f',"{END}"]'))
     whole = df.withColumn("_whole", F.explode(F.array(F.try_parse_json(closed))))
     ended = F.try_variant_get("_whole", "$[1]", "string") == END
@@ -86,7 +92,8 @@ def extract_envelope(records: DataFrame, keep: list[str] | None = None) -> DataF
 # 12.0 or "12"; 'money' a number or numeric text with at most two decimals
 # fitting decimal(14,2); 'rate' a number or numeric text below 10 in absolute
 # value, rounded to 13 decimals; 'strict_ts' text in exactly
-# yyyy-MM-ddTHH:mm:ss; 'lenient_ts' date-and-time text.
+# yyyy-MM-ddTHH:mm:ss; 'cut_ts' the same, but also with a space for the T and a
+# fraction that is cut off; 'lenient_ts' date-and-time text.
 TRANSACTION_FIELDS = [
     ("object_id", "$.object_id", "string"),
     ("sent_dttm", "$.sent_dttm", "strict_ts"),
@@ -116,6 +123,7 @@ _REASONS = {
     "money": "{} is missing or not a decimal(14,2)",
     "rate": "{} is missing or not a number",
     "strict_ts": "{} is not yyyy-MM-ddTHH:mm:ss",
+    "cut_ts": "{} is not a date and time to the second",
     "lenient_ts": "{} is missing or not a timestamp",
 }
 
@@ -124,23 +132,29 @@ def _present(kind: Column) -> Column:
     return kind.isNotNull() & (kind != F.lit("VOID"))
 
 
-def _first_failure(rules: list[tuple[Column, str]]) -> Column:
+Fields = list[tuple[str, str, str]]
+Rule = tuple[str, Column, str]
+"""A field (empty for the message itself), whether it holds, and the reason if not."""
+
+
+def _first_failure(rules: list[Rule]) -> Column:
     """Reason of the first rule that fails, or NULL when all hold."""
     expr = None
-    for ok, reason in rules:
+    for _, ok, reason in rules:
         bad = ~F.coalesce(ok, F.lit(False))
         expr = F.when(bad, F.lit(reason)) if expr is None else expr.when(bad, F.lit(reason))
     return expr
 
 
-_TYPE_FIELDS = {TRANSACTION: TRANSACTION_FIELDS, CURRENCY: RATE_FIELDS}
+TYPE_FIELDS = {TRANSACTION: TRANSACTION_FIELDS, CURRENCY: RATE_FIELDS}
 _TYPE_TAGS = {TRANSACTION: "t", CURRENCY: "r"}
+_TIMESTAMPS = {"strict_ts": strict_t_timestamp, "cut_ts": cut_timestamp, "lenient_ts": lenient_timestamp}
 
 
-def _staged_checks(
-    rows: DataFrame, base: list[str], object_types: list[str]
-) -> tuple[DataFrame, dict[str, list[tuple[Column, str]]], dict[str, dict[str, str]]]:
-    """Typed values and rule flags of every field of ``object_types``.
+def staged_checks(
+    rows: DataFrame, base: list[str], types: dict[str, Fields]
+) -> tuple[DataFrame, dict[str, list[Rule]], dict[str, dict[str, str]]]:
+    """Typed values and rule flags of every field of each message type in ``types``.
 
     Staged so that every JSON lookup, cast and check runs once per row:
     (1) kind and text of each JSON path, (2) numbers and timestamps from the
@@ -149,8 +163,8 @@ def _staged_checks(
     """
     v = F.col("_v")
     paths: dict[str, int] = {}
-    for t in object_types:
-        for _, path, _ in _TYPE_FIELDS[t]:
+    for fields in types.values():
+        for _, path, _ in fields:
             paths.setdefault(path, len(paths))
     stage1 = rows.select(
         *base,
@@ -159,13 +173,13 @@ def _staged_checks(
         *[json_text(v, p).alias(f"_t{i}") for p, i in paths.items()],
     )
     second, third = [], []
-    rules: dict[str, list[tuple[Column, str]]] = {}
+    rules: dict[str, list[Rule]] = {}
     values: dict[str, dict[str, str]] = {}
-    for t in object_types:
+    for t, fields in types.items():
         tag = _TYPE_TAGS[t]
-        rules[t] = [(F.col("_object"), "message is not a JSON object")]
+        rules[t] = [("", F.col("_object"), "message is not a JSON object")]
         values[t] = {}
-        for name, path, rule in _TYPE_FIELDS[t]:
+        for name, path, rule in fields:
             i = paths[path]
             k, text = F.col(f"_k{i}"), F.col(f"_t{i}")
             col = f"{tag}_{name}"
@@ -175,7 +189,7 @@ def _staged_checks(
                 second.append(F.when(k == "STRING", text).alias(f"_s_{col}"))
                 second.append((k == "STRING").alias(f"_ok_{col}"))
                 third += [F.col(f"_s_{col}").alias(col), F.col(f"_ok_{col}")]
-                rules[t].append((F.col(f"_ok_{col}"), reason))
+                rules[t].append((name, F.col(f"_ok_{col}"), reason))
             elif rule in _NUMERIC_SCALE:
                 scale = _NUMERIC_SCALE[rule]
                 given = text if rule == "rate" else decimal_text(text, scale)
@@ -183,10 +197,10 @@ def _staged_checks(
                 d = F.col(f"_d_{col}")
                 if rule == "whole":
                     third.append(whole_from_decimal(d).alias(col))
-                    rules[t].append((F.col(col).isNotNull(), reason))
+                    rules[t].append((name, F.col(col).isNotNull(), reason))
                 elif rule == "money":
                     third.append(exact_decimal_from(d, 14, 2).alias(col))
-                    rules[t].append((F.col(col).isNotNull(), reason))
+                    rules[t].append((name, F.col(col).isNotNull(), reason))
                 else:
                     small = F.abs(F.round(d, 13)) < MAX_ABS_RATE
                     third += [
@@ -194,29 +208,32 @@ def _staged_checks(
                         small.alias(f"_small_{col}"),
                         F.when(small, F.round(d, 13).cast("decimal(14,13)")).alias(col),
                     ]
-                    rules[t].append((F.col(f"_ok_{col}"), reason))
-                    rules[t].append((F.col(f"_small_{col}"), f"{name} is 10 or more"))
+                    rules[t].append((name, F.col(f"_ok_{col}"), reason))
+                    rules[t].append((name, F.col(f"_small_{col}"), f"{name} is 10 or more"))
             else:
-                convert = strict_t_timestamp if rule == "strict_ts" else lenient_timestamp
-                second.append(convert(F.when(k == "STRING", text)).alias(f"_s_{col}"))
+                second.append(_TIMESTAMPS[rule](F.when(k == "STRING", text)).alias(f"_s_{col}"))
                 third.append(F.col(f"_s_{col}").alias(col))
-                rules[t].append((F.col(col).isNotNull(), reason))
+                rules[t].append((name, F.col(col).isNotNull(), reason))
     stage2 = stage1.select(*base, "_object", *second)
     stage3 = stage2.select(*base, "_object", *third)
     return stage3, rules, values
 
 
-def parse_checked(raw: DataFrame, object_type: str, keep: list[str] | None = None) -> DataFrame:
+def parse_checked(
+    raw: DataFrame, object_type: str, keep: list[str] | None = None, fields: Fields | None = None
+) -> DataFrame:
     """Raw rows of one exact type with their typed columns and ``_reason``;
-    columns named in ``keep`` are carried along.
+    columns named in ``keep`` are carried along. ``fields`` replaces the rules
+    of the type.
 
     A one-element generator at the end keeps a filter on ``_reason`` from
     being pushed back into the staged checks, where it would repeat them.
     """
     base = ["id", "object_type", "msg_value", "msg_dttm", *(keep or [])]
     rows = with_message(raw.where(F.col("object_type") == object_type), F.col("msg_value"))
-    stage3, rules, values = _staged_checks(rows, base, [object_type])
-    names = [name for name, _, _ in _TYPE_FIELDS[object_type]]
+    fields = fields or TYPE_FIELDS[object_type]
+    stage3, rules, values = staged_checks(rows, base, {object_type: fields})
+    names = [name for name, _, _ in fields]
     checked = F.struct(
         *[F.col(values[object_type][n]).alias(n) for n in names],
         _first_failure(rules[object_type]).alias("_reason"),
@@ -233,10 +250,9 @@ def check_messages(
     """Every transaction and rate message with the first rule it fails
     (``_reason``, NULL when it parses), both types in one scan.
     ``transaction_fields`` names typed columns of transactions to add."""
-    types = [TRANSACTION, CURRENCY]
     base = ["id", "object_type", "msg_value", "msg_dttm", *(keep or [])]
-    rows = with_message(raw.where(F.col("object_type").isin(*types)), F.col("msg_value"))
-    stage3, rules, values = _staged_checks(rows, base, types)
+    rows = with_message(raw.where(F.col("object_type").isin(*TYPE_FIELDS)), F.col("msg_value"))
+    stage3, rules, values = staged_checks(rows, base, TYPE_FIELDS)
     reason = F.when(F.col("object_type") == TRANSACTION, _first_failure(rules[TRANSACTION])).otherwise(
         _first_failure(rules[CURRENCY])
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators import cursors, ingest, messages, positions, rawlog
+from fxledger.operators import cursors, ingest, messages, patterns, positions, rawlog
 from fxledger.session import cut_lineage, fresh_folder
 from fxledger.sources.scan import scan_table as scan
 from fxledger.sources.store import LedgerStore
@@ -165,3 +165,8 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined messages per arrival day, type and failed rule."""
     return messages.rejects_by_reason(Tables(spark, root).raw_log)
+
+
+def reject_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages grouped by what is wrong in them."""
+    return patterns.reject_patterns(messages.message_rejects(Tables(spark, root).raw_log))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.operators import activity, causes, changes, estimates, graph, lineage, mart, projection, rates, repeats, reports
+from fxledger.operators import activity, causes, changes, estimates, graph, levels, lineage, mart, projection, rates, repeats, reports
 from fxledger.sources.tables import Tables
 
 
@@ -239,3 +239,8 @@ def message_lineage(spark: SparkSession, root: str) -> DataFrame:
     """What became of every landed message on its way to the mart."""
     t = Tables(spark, root)
     return lineage.message_lineage(t.raw_log, t.pay_txn, t.mart_published)
+
+
+def turnover_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days on which a currency's turnover stayed on one level."""
+    return levels.turnover_levels(_metrics(spark, root))

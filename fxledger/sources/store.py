@@ -11,6 +11,7 @@ Layout under ``root``:
   readers take the newest, writers add a new one and never rewrite files
   that may be being read.
 * ``quarantine``              - rejected messages with their reason.
+* ``released``                - ids of messages taken out of the quarantine.
 * ``reports/<name>``          - check results jobs leave for operators.
 
 A store can start from an immutable base folder of input tables: those
@@ -156,6 +157,8 @@ class LedgerStore:
         rows of other days may still be among the result.
         """
         own = self._own_rows(name, start, end, days)
+        if name == "quarantine":
+            own = own.join(self.rows("released", "id long"), "id", "left_anti").select(*own.columns)
         base = self._base_rows(name)
         return own if base is None else base.unionByName(own)
 
@@ -175,6 +178,11 @@ class LedgerStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def release(self, ids: DataFrame) -> None:
+        """Take messages (column ``id``) out of the quarantine for good, even if
+        they are put there again."""
+        ids.select("id").write.mode("append").parquet(self.path("released"))
+
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df``."""
         if self._base_rows(name) is not None:
