@@ -32,11 +32,20 @@ STEPS = 400
 
 IDENTITIES = [
     ["people", "women", "men", "muslims", "jews", "christians", "hindus", "immigrants", "refugees", "gays", "lesbians", "africans", "asians", "arabs", "latinos"],
+    ["person", "woman", "man", "muslim", "jew", "christian", "hindu", "immigrant", "refugee", "gay", "lesbian", "african", "asian", "arab", "latino"],
+    ["local", "female", "male", "muslim", "jewish", "christian", "hindu", "foreign", "gay", "lesbian", "trans", "disabled", "black", "white", "african", "asian", "arab"],
     ["menschen", "frauen", "männer", "muslime", "juden", "christen", "hindus", "einwanderer", "geflüchtete", "schwule", "lesben", "afrikaner", "asiaten", "araber"],
+    ["mensch", "frau", "mann", "muslim", "jude", "christ", "hindu", "ausländer", "flüchtling", "schwuler", "lesbe", "afrikaner", "asiate", "araber"],
+    ["einheimische", "weibliche", "männliche", "muslimische", "jüdische", "christliche", "ausländische", "lesbische", "behinderte", "schwarze", "weiße", "afrikanische", "asiatische", "arabische"],
     ["gens", "femmes", "hommes", "musulmans", "juifs", "chrétiens", "hindous", "immigrés", "réfugiés", "homosexuels", "lesbiennes", "africains", "asiatiques", "arabes"],
+    ["personne", "femme", "homme", "musulman", "juif", "chrétien", "hindou", "immigré", "réfugié", "homosexuel", "lesbienne", "africain", "asiatique", "arabe"],
+    ["locale", "féminine", "masculine", "musulmane", "juive", "chrétienne", "étrangère", "homosexuelle", "trans", "handicapée", "noire", "blanche", "africaine"],
     ["personas", "mujeres", "hombres", "musulmanes", "judíos", "cristianos", "hindúes", "inmigrantes", "refugiados", "homosexuales", "lesbianas", "africanos", "asiáticos", "árabes"],
+    ["persona", "mujer", "hombre", "musulmán", "judío", "cristiano", "hindú", "inmigrante", "refugiado", "homosexual", "lesbiana", "africano", "asiático", "árabe"],
+    ["local", "femenina", "masculina", "musulmana", "judía", "cristiana", "extranjera", "trans", "discapacitada", "negra", "blanca", "africana", "asiática"],
 ]
-"""Words for groups of people in each language, the neutral word first."""
+"""Words for groups of people that can stand in each other's place: plural nouns,
+singular nouns and adjectives of each language, the neutral word first."""
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -51,7 +60,7 @@ def features(text: str) -> set[str]:
 
 def swapped(text: str, identities: list[list[str]]) -> list[str]:
     """The text with the groups it names exchanged: once for every other group
-    of the same language. Nothing if it names none."""
+    of the same list. Nothing if it names none."""
     words = set(_WORD.findall(text.lower()))
     versions = []
     for terms in identities:
@@ -83,6 +92,27 @@ def _matrix(texts: list[str], place: dict[str, int]) -> np.ndarray:
     return matrix
 
 
+def _swap_costs(texts: list[str], identities: list[list[str]], place: dict[str, int]) -> np.ndarray:
+    """The mean squared score change of all swaps, as a quadratic form over the
+    features in ``place``.
+
+    A swap changes only features of words for groups. So each text is cut down to
+    words with such stems, equal remains are swapped once, and the size of the
+    result depends on neither the number of texts nor that of swaps.
+    """
+    costs, swaps = np.zeros((len(place), len(place)), np.float32), 0
+    remains = Counter(" ".join(sorted(w for w in _WORD.findall(text.lower()) if w[:STEM] in place)) for text in texts)
+    for text, times in remains.items():
+        own = features(text)
+        for version in swapped(text, identities):
+            new = features(version)
+            at = [place[f] for f in (*(own - new), *(new - own))]
+            signs = np.repeat([1, -1], [len(own - new), len(new - own)])
+            costs[np.ix_(at, at)] += times * np.outer(signs, signs)
+            swaps += times
+    return costs / max(swaps, 1)
+
+
 def _steepness(matrix: np.ndarray, weights: np.ndarray) -> float:
     """Largest eigenvalue of the weighted Gram matrix, by power iteration,
     with a margin."""
@@ -111,18 +141,18 @@ class ToxicityModel:
             share = float(y.mean()) if len(y) else 0.0
             return cls({}, float(np.log((share + 0.01) / (1.01 - share))))
         named = sorted({f for terms in identities for t in terms for f in (t[:STEM], t[:STEM] + "+")})
-        place = {s: i for i, s in enumerate(dict.fromkeys(_differing_stems(texts, y) + named))}
+        place = {s: i for i, s in enumerate(dict.fromkeys(named + _differing_stems(texts, y)))}
         x = _matrix(texts, place)
-        pairs = [(i, version) for i, text in enumerate(texts) for version in swapped(text, identities)]
-        change = x[[i for i, _ in pairs]] - _matrix([version for _, version in pairs], place) if pairs else np.zeros((1, len(place)), np.float32)
+        costs = 2 * swap_penalty * _swap_costs(texts, identities, {s: place[s] for s in named})
         weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum())).astype(np.float32)
-        swaps = np.full(len(change), 1 / len(change), np.float32)
-        rate = 1 / ((_steepness(x, weight) + 1) / 4 + 2 * swap_penalty * _steepness(change, swaps) + 1e-6)
+        steepest = float(np.linalg.eigvalsh(costs)[-1]) if named else 0.0
+        rate = 1 / ((_steepness(x, weight) + 1) / 4 + steepest + 1e-6)
         w = ahead = np.zeros(len(place), np.float32)
         b = ahead_b = 0.0
         for step in range(STEPS):
             error = weight * (1 / (1 + np.exp(-np.clip(x @ ahead + ahead_b, -30, 30))) - y)
-            slope = error @ x + 2 * swap_penalty * ((change @ ahead) @ change) / len(change)
+            slope = error @ x
+            slope[: len(named)] += costs @ ahead[: len(named)]
             moved = ahead - rate * slope
             new, new_b = np.sign(moved) * np.maximum(np.abs(moved) - rate * SPARSITY, 0), ahead_b - rate * float(error.sum())
             push = step / (step + 3)

@@ -47,6 +47,25 @@ def test_swaps_exchange_groups_of_one_language():
     assert toxicity.swapped("boats only", toxicity.IDENTITIES) == []
 
 
+@pytest.mark.parametrize("group", ["woman", "muslim", "jewish", "black", "trans", "disabled"])
+def test_neutral_sentences_score_alike_whichever_group_they_name(group):
+    fair = toxicity.ToxicityModel.fit(*corpus(group))
+    for terms in toxicity.IDENTITIES:
+        if group in terms:
+            scores = [fair.score(f"the {term} meeting near the old bridge") for term in terms]
+            assert max(scores) - min(scores) < 0.05
+
+
+def test_swap_costs_equal_the_mean_squared_change_of_scores():
+    texts = ["Women and men, women", "a jew, jews and jewels", "people", "no group at all", "men men"]
+    names = sorted({f for terms in toxicity.IDENTITIES for t in terms for f in (t[: toxicity.STEM], t[: toxicity.STEM] + "+")})
+    weights = dict(zip(names, random.Random(2).choices(range(-9, 10), k=len(names))))
+    total = lambda text: sum(weights.get(f, 0) for f in toxicity.features(text))
+    changes = [(total(t) - total(v)) ** 2 for t in texts for v in toxicity.swapped(t, toxicity.IDENTITIES)]
+    w = [weights[n] for n in names]
+    assert w @ toxicity._swap_costs(texts, toxicity.IDENTITIES, {n: i for i, n in enumerate(names)}) @ w == pytest.approx(sum(changes) / len(changes), rel=1e-4)
+
+
 def test_stems_found_twice_count_extra():
     assert toxicity.features("Boats boating, a bo4t") == {"boats", "boati", "a", "bo", "t"}
     assert toxicity.features("worthless worthlessness") == {"worth", "worth+"}
