op4_quality_rules: look for boilerplate phrases as plain text first

Symptom: Judging documents took 481 CPU seconds per GB of input, nearly all of it in Python.
Evidence: In a profile over 10,000 documents, the case-insensitive search for boilerplate phrases took 11 of 17 seconds. It tried every phrase at every letter of every line, though few lines hold one.
Fix: A line is lower-cased once and searched for the plain part of each phrase. Only lines that hold one are matched against the patterns. Letters match as before in any case, also unusual ones such as the long s.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 526 -> 275 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5454 -> 1822 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 134 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 284 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,14 +28,17 @@ WORDS_PER_PHRASE = 25
 """Most words of a line for each boilerplate phrase in it. A longer line is text
 that mentions the phrase."""
 
-BOILERPLATE = re.compile(
-    r"all rights reserved|licen[sc]ed under|released under the|terms of (use|service)|privacy policy|"
-    r"cookie (policy|settings)|use cookies|enable javascript|lorem ipsum|click here to|sign up for our newsletter|"
-    r"alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|verwendet cookies|newsletter abonnieren|"
-    r"tous droits réservés|politique de confidentialité|conditions d['’]utilisation|utilise des cookies|"
-    r"todos los derechos reservados|política de privacidad|(términos|condiciones) de uso|utiliza cookies",
-    re.IGNORECASE,
-)
+BOILERPLATE = [
+    "all rights reserved", "licen[sc]ed under", "released under the", "terms of (use|service)", "privacy policy",
+    "cookie (policy|settings)", "use cookies", "enable javascript", "lorem ipsum", "click here to", "sign up for our newsletter",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies", "newsletter abonnieren",
+    "tous droits réservés", "politique de confidentialité", "conditions d['’]utilisation", "utilise des cookies",
+    "todos los derechos reservados", "política de privacidad", "(términos|condiciones) de uso", "utiliza cookies",
+]
+"""Patterns in lower case."""
+_PHRASE = re.compile("|".join(BOILERPLATE))
+_PLAIN_PARTS = [max(re.split(r"\(.*?\)|\[.*?\]", phrase), key=len) for phrase in BOILERPLATE]
+"""The longest part of each phrase that is plain text."""
 _SEPARATOR = re.compile(r"[|»›•]")
 _OTHER = re.compile(r"[^\w\s]")
 _ENDS = re.compile(r"[.!?…。！？।॥؟۔:;\"'”’)\]]$")
@@ -56,6 +59,13 @@ def _punctuation(line: str) -> int:
     return sum(unicodedata.category(c) not in ("Mn", "Mc", "Me", "Cf") for c in _OTHER.findall(line))
 
 
+def _phrases(line: str) -> int:
+    """Boilerplate phrases in a line, in any case. Most lines hold none, which a
+    search for plain text tells much faster than the patterns do."""
+    lower = line.replace("İ", "i").replace("ı", "i").replace("ſ", "s").lower()
+    return sum(1 for _ in _PHRASE.finditer(lower)) if any(part in lower for part in _PLAIN_PARTS) else 0
+
+
 def line_fails(line: str, words: int) -> bool:
     """Whether a line of so many words is navigation, boilerplate or garbled,
     or a fragment: under five words without closing punctuation. Boilerplate
@@ -67,7 +77,7 @@ def line_fails(line: str, words: int) -> bool:
         return True
     if words < 5 and not _ENDS.search(line) and len(_UNSPACED.findall(line)) < LEAST_UNSPACED:
         return True
-    phrases = sum(1 for _ in BOILERPLATE.finditer(line))
+    phrases = _phrases(line)
     return phrases > 0 and words <= WORDS_PER_PHRASE * phrases
 
 

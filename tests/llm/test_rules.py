@@ -89,3 +89,25 @@ def test_clean_lines_stay_in_every_script(language):
 @pytest.mark.parametrize("line", ["Alle Rechte vorbehalten bei der Stadt.", "Tous droits réservés, la ville et ses amis.", "Todos los derechos reservados por la ciudad."])
 def test_boilerplate_of_other_languages_fails(line):
     assert rules.line_fails(line, len(line.split()))
+
+
+PHRASES = [
+    "all rights reserved", "licenced under", "licensed under", "released under the", "terms of use", "terms of service", "privacy policy",
+    "cookie policy", "cookie settings", "use cookies", "enable javascript", "lorem ipsum", "click here to", "sign up for our newsletter",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies", "newsletter abonnieren",
+    "tous droits réservés", "politique de confidentialité", "conditions d'utilisation", "conditions d’utilisation", "utilise des cookies",
+    "todos los derechos reservados", "política de privacidad", "términos de uso", "condiciones de uso", "utiliza cookies",
+]
+
+
+@pytest.mark.parametrize("phrase", PHRASES)
+def test_phrases_are_found_in_any_case(phrase):
+    odd = phrase.replace("s", "ſ").replace("k", "\N{KELVIN SIGN}")
+    for written in (phrase, phrase.upper(), phrase.title(), odd, phrase.replace("i", "İ"), phrase.replace("i", "ı")):
+        assert rules.line_fails(f"Here it says {written}, as before.", 9)
+    assert not rules.line_fails(f"Here it says {phrase[1:]}, as before.", 9)
+
+
+def test_lines_without_a_phrase_are_not_matched_against_the_patterns(monkeypatch):
+    monkeypatch.setattr(rules, "_PHRASE", None)
+    assert not rules.line_fails(PROSE.strip(), 13)
