op2_near_copies: compare only fingerprints that share some bits

Symptom: Shuffled data grew faster than the documents: 18 MB for 0.10 GB and 116 MB for 0.51 GB, a power of 1.17. Comparisons grew with the square of the number of fingerprints.
Evidence: Each fingerprint was sent to 65 neighbouring groups of bit counts, and about 4 % of all pairs were compared (3.8 % among 4,810 fingerprints). On 0.51 GB that stage took 22 task seconds and read 89 of the 116 MB.
Fix: Two fingerprints that differ in at most three bits agree in at least one of their four parts. Each one now goes to the four tiles of its parts, and only those in the same tile with similar bit counts are compared. A part that many fingerprints share is split over several tasks.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 427 -> 424 s, shuffle 0.21 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 3066 -> 1527 s, shuffle 2.03 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 38 s, peak JVM execution memory of a task 212 -> 212 MB; with hot keys, at 0.6 GB of input CPU 418 -> 302 s, shuffle 0.17 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -1,16 +1,15 @@
 """Near-copies by SimHash: documents whose 64-bit fingerprints almost agree.
 
 Fingerprints are compared exactly, tile by tile, with numpy. Two numbers that
-differ in at most ``radius`` bits also have population counts (numbers of set
-bits) that differ by at most ``radius``. A tile therefore holds fingerprints
-with equal counts in each of their four 16-bit parts, and tiles whose counts
-are further apart than the radius never meet.
+differ in at most ``radius`` bits agree in at least one of ``radius + 1`` parts.
+They also have population counts (numbers of set bits) that differ by at most
+``radius``. A tile therefore holds fingerprints that share a part, in the order
+of their counts, and those with counts further apart than the radius never meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,13 @@ from fxledger.llm.text import row_key
 from fxledger.operators.components import connected_components, cut_lineage
 
 SEED = 42
-PARTS = 4
+MOST_RADIUS = 4
+PART_BITS = 16
+"""Bits of a part at most, so there are few enough parts to count."""
 TILE = 4_096
 """Fingerprints in a tile, on average at most."""
-CELL_DIGIT = 5
-"""Bits that one part's population count takes in a cell number."""
 BLOCK = 1 << 16
-"""Shingles hashed, or pairs compared, at a time: bounds a task's memory."""
+"""Shingles hashed, or fingerprints compared, at a time: bounds a task's memory."""
 
 
 def _fingerprint(text: bytes, words_per_shingle: int) -> int:
@@ -61,20 +60,10 @@ def fingerprint(text: Column, words_per_shingle: int = 3) -> Column:
     return simhash(text.cast("binary"))
 
 
-def _cell(value: Column) -> Column:
-    """Population counts of the value's parts, each as one digit of a number."""
-    digits = [
-        F.shiftleft(F.bit_count(F.shiftrightunsigned(value, 16 * k).bitwiseAND(0xFFFF)).cast("int") + PARTS, CELL_DIGIT * k)
-        for k in range(PARTS)
-    ]
-    return sum(digits[1:], digits[0])
-
-
-def _steps(radius: int) -> list[int]:
-    """What to add to a cell number to reach each cell within the radius. Of
-    two opposite steps one is enough, as every cell takes them."""
-    steps = [d for d in product(range(-radius, radius + 1), repeat=PARTS) if sum(map(abs, d)) <= radius]
-    return sorted(sum(x << CELL_DIGIT * k for k, x in enumerate(d)) for d in steps if d >= (0,) * PARTS)
+def _parts(value: Column, radius: int) -> Column:
+    """``radius + 1`` parts of the value, each with its place above its bits."""
+    bits = min(PART_BITS, 64 // (radius + 1))
+    return F.array(*(F.shiftrightunsigned(value, bits * k).bitwiseAND((1 << bits) - 1) + (k << bits) for k in range(radius + 1)))
 
 
 def _forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,24 +81,43 @@ def _forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return values[linked], values[group[linked]]
 
 
+def _near(tiles: pa.ListArray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between values of the same tile. All tiles are compared at once:
+    each value with the next one, the one after that and so on, while counts are
+    near enough. Large tiles come first, so that small ones drop out at the end."""
+    values = tiles.flatten().to_numpy(zero_copy_only=False)
+    sizes = tiles.value_lengths().to_numpy(zero_copy_only=False)
+    rank = np.argsort(np.argsort(-sizes))
+    place = 128 * np.repeat(rank, sizes) + np.bitwise_count(values.view(np.uint64))  # other tiles are beyond any radius
+    order = np.argsort(place)
+    values, place = values[order], place[order]
+    bits = values.view(np.uint64)
+    found, held, step, n = [(values[:0], values[:0])], 0, 1, len(values) - 1
+    while n > 0:
+        later = slice(step, step + n)
+        close = place[later] - place[:n] <= radius
+        near = np.flatnonzero(close & (np.bitwise_count(bits[:n] ^ bits[later]) <= radius))
+        found.append((values[near], values[near + step]))
+        held += len(near)
+        if held > BLOCK + 2 * len(values):
+            found = [_forest(*map(np.concatenate, zip(*found)))]
+            held = len(found[0][0])
+        step += 1
+        n = min(n - int(close[::-1].argmax()), len(values) - step) if close.any() else 0
+    return _forest(*map(np.concatenate, zip(*found)))
+
+
 def _links(radius: int):
-    """Links between the two tiles of each row. A batch returns no more links
-    than it has fingerprints, however dense a group of copies is."""
+    """Links between the fingerprints of each tile, fewer than there are
+    fingerprints, however dense a group of copies is."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-            for mine, theirs in zip(batch.column("mine"), batch.column("theirs")):
-                a, b = (x.values.to_numpy(zero_copy_only=False) for x in (mine, theirs))
-                step = max(1, BLOCK * 16 // len(b))
-                for start in range(0, len(a), step):
-                    near = np.bitwise_count(a[start : start + step, None].view(np.uint64) ^ b.view(np.uint64)) <= radius
-                    i, j = np.nonzero(near)
-                    apart = a[start + i] != b[j]
-                    if apart.any():
-                        found.append(_forest(a[start + i[apart]], b[j[apart]]))
-            a, b = _forest(*(np.concatenate(x) for x in zip(*found)))
-            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+            tiles = batch.column("tile")
+            rows = max(1, BLOCK * len(tiles) // max(1, len(tiles.flatten())))
+            for start in range(0, len(tiles), rows):
+                a, b = _near(tiles.slice(start, rows), radius)
+                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
     return compare
 
@@ -121,20 +129,21 @@ def link_fingerprints(values: DataFrame, radius: int) -> DataFrame:
     Chains of links are kept, not each single pair: two values are connected
     here exactly if they are connected by pairs within the radius.
     """
-    if not 0 <= radius <= PARTS:
-        raise ValueError(f"the radius is 0 to {PARTS}")
-    cells = cut_lineage(values.select("fingerprint").distinct().withColumn("cell", _cell(F.col("fingerprint"))))
-    per_cell = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
-    tiles = cut_lineage(
-        cells.join(F.broadcast(per_cell), "cell")  # at most 17**4 cells exist
-        .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("mine"))
+    if not 0 <= radius <= MOST_RADIUS:
+        raise ValueError(f"the radius is 0 to {MOST_RADIUS}")
+    single = cut_lineage(values.select("fingerprint").distinct())
+    shared = single.select("fingerprint", F.explode(_parts(F.col("fingerprint"), radius)).alias("part"))
+    halves = F.ceil(2 * F.count(F.lit(1)) / TILE)
+    large = shared.groupBy("part").agg(halves.alias("halves")).where("halves > 2")
+    # A tile is two halves. Most parts have no more; in others each half meets every other one.
+    halved = shared.join(F.broadcast(large), "part", "left").withColumn("halves", F.coalesce("halves", F.lit(2)))
+    halved = halved.withColumn("half", F.pmod(F.xxhash64("fingerprint"), "halves"))
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("halves") - 1), F.col("half"))
+    meeting = halved.select("fingerprint", "part", "half", F.explode(others).alias("other")).select(
+        "fingerprint", "part", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high")
     )
-    visiting = tiles.select(
-        F.explode(F.array(*map(F.lit, _steps(radius)))).alias("step"), "cell", F.col("tile").alias("from"), F.col("mine").alias("theirs")
-    ).withColumn("cell", F.col("cell") + F.col("step"))
-    meeting = tiles.join(visiting, "cell").where((F.col("step") != 0) | (F.col("from") <= F.col("tile")))
-    return meeting.select("mine", "theirs").mapInArrow(_links(radius), "a long, b long")
+    tiles = meeting.groupBy("part", "low", "high").agg(F.collect_list("fingerprint").alias("tile"))
+    return tiles.where(F.size("tile") > 1).select("tile").mapInArrow(_links(radius), "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, words_per_shingle: int = 3, radius: int = 3) -> DataFrame:

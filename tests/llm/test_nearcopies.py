@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -101,6 +102,35 @@ def test_a_dense_group_gives_few_links():
     assert len(kept[0]) == 499 and set(kept[1]) == {0}
 
 
+def test_only_values_that_share_a_part_are_compared(spark, monkeypatch):
+    def record(radius):
+        def rows(batches):
+            for batch in batches:
+                sizes = batch.column(0).value_lengths().cast("int64")
+                yield pa.RecordBatch.from_pydict({"a": sizes, "b": sizes})
+
+        return rows
+
+    monkeypatch.setattr(nearcopies, "_links", record)
+    draw = random.Random(3)
+    values = [signed(draw.getrandbits(64)) for _ in range(2_000)]
+    sizes = [r.a for r in nearcopies.link_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 3).collect()]
+    assert sum(n * n for n in sizes) < len(values)
+
+
+@pytest.mark.parametrize("radius", [0, 1, 3, 4])
+def test_tiles_of_all_sizes_are_compared_as_one_by_one(radius):
+    draw = random.Random(radius)
+    tiles = []
+    for size in (0, 1, 2, 300, 3, 40, 2, 0, 120):
+        base = draw.getrandbits(64)
+        tiles.append(list({signed(base ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 5)))) for _ in range(size)}))
+    left, right = nearcopies._near(pa.array([*tiles, tiles[3]], pa.list_(pa.int64())), radius)
+    wanted = {v: low for tile in tiles for v, low in groups(tile, radius).items()}
+    parent = {v: v for v in wanted} | dict(zip(left.tolist(), right.tolist()))
+    assert {v: parent[v] for v in wanted} == wanted
+
+
 def test_radius_beyond_the_method_is_refused(spark):
     with pytest.raises(ValueError):
         nearcopies.link_fingerprints(spark.createDataFrame([(1,)], "fingerprint long"), 5)
