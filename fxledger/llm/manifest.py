op11_manifest: keep documents out of the recursive climb

Symptom: Shuffled data grew faster than the documents: 31 MB written for 0.10 GB and 199 MB for 0.51 GB, a power of 1.16. On 0.51 GB, 550 MB were read back.
Evidence: Spark shuffles every row again at each step of a recursive query. Each row carried the digests of 16 documents and all digests gathered so far, so the climb wrote 169 of the 199 MB.
Fix: The query now climbs from the tree's inner nodes, about one for every 230 documents, and gathers only the path. Documents are joined with their path afterwards and folded there, each with its own digest. Digests on the path are turned into hex once for all documents of a node.
Effect: at 0.6 GB of input CPU 470 -> 396 s, shuffle 0.30 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 35 -> 67 MB; at 6 GB of input CPU 1314 -> 876 s, shuffle 3.83 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 75 -> 101 MB; with hot keys, at 0.6 GB of input CPU 436 -> 372 s, shuffle 0.25 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 35 -> 67 MB.

@@ -3,12 +3,12 @@
 Documents are the leaves of one tree for each source. The roots of these trees
 are the leaves of a tree above them, whose root stands for the whole dataset.
 Each built level is kept as node rows that name their parent. A recursive query
-then climbs from the documents to the root. On its way it gathers the digests
-beside the path and folds them with the digest that each document has now.
+then climbs from the nodes to the root and gathers the digests on its way. Those
+beside a document's path are folded with the digest that the document has now.
 
-Up to ``FANOUT`` documents lie below the same lowest node and share all of the
-path above it. They climb as one row that holds a digest for each, so the
-digests beside the path travel once for all of them.
+Up to ``FANOUT`` documents lie below the same lowest node, and up to ``FANOUT``
+of these nodes below the next. All of them share the path above, so it is climbed
+once for them, without the documents.
 """
 
 from __future__ import annotations
@@ -26,24 +26,20 @@ TOP = ""
 """Name of the tree above the sources; theirs start with ``-`` or ``=``."""
 BROADCAST_NODES = 50_000
 """Up to this many inner nodes, of half a kilobyte each, go to every task."""
+BROADCAST_PATHS = 5_000
+"""Up to this many paths, of half a kilobyte for each level, go to every task."""
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT documents, folded, beside, subroot, reached, parent, slot FROM {{runs}}
+    SELECT id, array(children) AS above, array(slot) AS slots, digest AS subroot, digest AS root, parent
+    FROM {{nodes}}
     UNION ALL
-    SELECT documents,
-           transform(folded, x -> unhex(sha2(lower(hex(concat(before, x, after))), 256))),
-           concat(beside, before, after),
-           if(tree = '{TOP}', subroot, digest), digest, next_parent, next_slot
-    FROM (
-        SELECT climb.*, node.tree, node.digest, node.parent AS next_parent, node.slot AS next_slot,
-               substring(node.children, 1, {DIGEST} * climb.slot) AS before,
-               substring(node.children, {DIGEST} * climb.slot + {DIGEST + 1}) AS after
-        FROM climb JOIN {{nodes}} AS node ON node.id = climb.parent
-    )
+    SELECT climb.id, concat(above, array(node.children)), concat(slots, array(node.slot)),
+           if(node.tree = '{TOP}', subroot, node.digest), node.digest, node.parent
+    FROM climb JOIN {{nodes}} AS node ON node.id = climb.parent
 )
-SELECT * FROM climb WHERE parent IS NULL
+SELECT id AS parent, above, slots, subroot, root FROM climb WHERE parent IS NULL
 """
 
 
@@ -56,9 +52,14 @@ def leaf_digest(*fields: Column) -> Column:
     return F.sha2(F.concat(*sized).cast("binary"), 256)
 
 
+def _hexed(digests: Column) -> Column:
+    """Digests as lowercase hex text, which is what gets hashed."""
+    return F.lower(F.hex(digests)).cast("binary")
+
+
 def _joined(digests: Column) -> Column:
-    """The digest of digests, which are hashed as lowercase hex text."""
-    return F.unhex(F.sha2(F.lower(F.hex(digests)).cast("binary"), 256))
+    """The digest of digests."""
+    return F.unhex(F.sha2(_hexed(digests), 256))
 
 
 def _concat(parts: Column) -> Column:
@@ -168,41 +169,54 @@ def prove(leaves: DataFrame) -> DataFrame:
     above = _levels(subroots, 0)
     top = _linked(subroots.withColumn("level", F.lit(0))).select(F.col("source_tree").alias("tree"), "parent", "slot")
     nodes = _under(top, _linked(inner)).unionByName(_linked(above))
-
-    def now(leaf: Column, k: Column) -> Column:
-        before = F.substring(F.col("children"), F.lit(1), DIGEST * k)
-        after = F.substring(F.col("children"), DIGEST * k + DIGEST + 1, F.lit(DIGEST * FANOUT))
-        return F.when(F.col("level") == 0, leaf["claimed"]).otherwise(_joined(F.concat(before, leaf["claimed"], after)))
-
-    runs = _under(top, _linked(bottom)).select(
-        F.transform("below", lambda x: F.struct(x["doc_id"].alias("doc_id"), x["digest"].alias("leaf"))).alias("documents"),
-        F.transform("below", now).alias("folded"),
-        F.lit(b"").alias("beside"),
-        F.col("digest").alias("subroot"),
-        F.col("digest").alias("reached"),
-        "parent",
-        "slot",
-    )
-    return _results(_climb(runs, cut_lineage(nodes)))
+    return _results(_under(top, _linked(bottom)), _climb(cut_lineage(nodes)))
 
 
-def _climb(runs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Runs of documents once they have reached the root. Spark limits the rows
-    of a recursive query unless told otherwise."""
-    spark = runs.sparkSession
+def _climb(nodes: DataFrame) -> DataFrame:
+    """Each node's path to the root: the digests below every node on it, and the
+    places that the path takes among them. Spark limits the rows of a recursive
+    query unless told otherwise."""
+    spark = nodes.sparkSession
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        return cut_lineage(spark.sql(CLIMB, runs=runs, nodes=bounded_broadcast(nodes, BROADCAST_NODES)))
+        return cut_lineage(spark.sql(CLIMB, nodes=bounded_broadcast(nodes, BROADCAST_NODES)))
     finally:
         spark.conf.set(ROW_LIMIT, limit)
 
 
-def _results(climbed: DataFrame) -> DataFrame:
-    each = climbed.select("*", F.posexplode("documents").alias("k", "document"))
-    others = F.filter("documents", lambda _, i: i != F.col("k"))
-    hexed = {name: F.lower(F.hex(value)) for name, value in {
-        "leaf": F.col("document.leaf"), "subroot": F.col("subroot"), "root": F.col("reached"),
-        "proof_sha256": _joined(F.concat(_concat(others["leaf"]), "beside")), "folded_root": F.col("folded")[F.col("k")],
-    }.items()}
-    return each.select("document.doc_id", *(v.alias(k) for k, v in hexed.items())).withColumn("verified", F.col("folded_root") == F.col("root"))
+def _beside(digests: Column, place: Column) -> Column:
+    """The digests before and after the one at ``place``, all in hex."""
+    return F.struct(
+        F.substring(digests, F.lit(1), 2 * DIGEST * place).alias("before"),
+        F.substring(digests, 2 * DIGEST * (place + 1) + 1, F.lit(2 * DIGEST * FANOUT)).alias("after"),
+    )
+
+
+def _results(runs: DataFrame, paths: DataFrame) -> DataFrame:
+    """Fold each document of the lowest nodes up to the root. ``paths`` holds
+    the rest of the way, which the documents of a node share, so it is turned
+    into hex once for them."""
+    slots = F.concat(F.array("slot"), "slots")
+    steps = F.transform("above", lambda digests, level: _beside(_hexed(digests), F.get(slots, level)))
+    shared = runs.join(bounded_broadcast(paths, BROADCAST_PATHS), "parent", "left").select(
+        "level", "below", _hexed(F.col("children")).alias("children"), F.coalesce(steps, F.array()).alias("steps"),
+        F.lower(F.hex(F.when(F.col("size") == 1, F.col("digest")).otherwise(F.col("subroot")))).alias("subroot"),
+        F.lower(F.hex(F.when(F.col("parent").isNull(), F.col("digest")).otherwise(F.col("root")))).alias("root"),
+    )
+    shared = shared.withColumn("beside", _concat(F.transform("steps", lambda step: F.concat(step["before"], step["after"]))))
+    each = shared.select("*", F.posexplode("below").alias("k", "document")).withColumn("own", _beside(F.col("children"), F.col("k")))
+
+    def fold(digest: Column, step: Column) -> Column:
+        return F.sha2(F.concat(step["before"], digest, step["after"]), 256).cast("binary")
+
+    claimed = _hexed(F.col("document.claimed"))
+    lowest = F.when(F.col("level") == 0, claimed).otherwise(fold(claimed, F.col("own")))
+    return each.select(
+        "document.doc_id",
+        F.lower(F.hex("document.digest")).alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(F.concat("own.before", "own.after", "beside"), 256).alias("proof_sha256"),
+        F.aggregate("steps", lowest, fold).cast("string").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -76,3 +76,26 @@ def test_a_damaged_document_folds_as_if_it_were_part_of_the_tree(spark):
     damaged = [(3, "s", None) if r[0] == 3 else r for r in rows]
     got = {r.doc_id: r for r in prove(spark, rows, {3})}
     assert got[3].folded_root == expected(damaged)[0][3] != got[3].root
+
+
+def test_a_document_without_a_digest_leads_nowhere(spark):
+    docs = [(i, "s" if i else "alone", digest(str(i)), digest(str(i)) if i % 7 else None) for i in range(20)]
+    got = {r.doc_id: r for r in manifest.prove(spark.createDataFrame(docs, "doc_id long, source string, leaf string, claimed string")).collect()}
+    assert {i for i, r in got.items() if r.verified is None and r.folded_root is None} == {0, 7, 14}
+    assert sum(bool(r.verified) for r in got.values()) == 17
+
+
+def test_a_leaf_without_a_digest_leaves_no_root(spark):
+    docs = [(i, "s" if i else "alone", digest(str(i)) if i != 9 else None, digest(str(i))) for i in range(20)]
+    got = {r.doc_id: r for r in manifest.prove(spark.createDataFrame(docs, "doc_id long, source string, leaf string, claimed string")).collect()}
+    assert all(r.root is None and r.verified is None for r in got.values())
+    assert {i for i, r in got.items() if r.subroot} == {0}
+
+
+def test_documents_stay_out_of_the_recursive_query(spark, monkeypatch):
+    climbed = []
+    monkeypatch.setattr(manifest, "_climb", lambda nodes, climb=manifest._climb: climbed.append(climb(nodes)) or climbed[0])
+    prove(spark, ROWS)
+    (paths,) = climbed
+    assert 0 < 5 * paths.count() < len(ROWS)
+    assert not {"documents", "folded"} & set(paths.columns)
